@@ -14,6 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagstream.functions.rows import select_where
 from tagstream.functions.text import DEFAULT_RATIO, clean_light, col_of, polarity, space_tokens, strip_punctuation
 from tagstream.functions.timebucket import HOUR, bucket_start
 from tagstream.sources.config import LexiconSets, Taxonomy
@@ -91,9 +92,16 @@ def score_text(df: DataFrame, taxonomy: Taxonomy, lexicon: LexiconSets, text: st
 def score_lines(lines: DataFrame, taxonomy: Taxonomy, lexicon: LexiconSets, text: str = "line",
                 keep: Sequence[str] = ("line_id", "received_at"),
                 ratio: Fraction | float = DEFAULT_RATIO) -> DataFrame:
-    """Rows that have a topic, projected to their keep columns, topic and polarity."""
-    s = score_text(lines, taxonomy, lexicon, text, keep, ratio)
-    return s.where(F.col("topic").isNotNull()).select(*keep, "topic", "polarity")
+    """Rows that have a topic, projected to their keep columns, topic and polarity.
+
+    Cleaning, topic lookup and lexicon counts run once per row: the topic test
+    sits inside a generator so it is not pushed below the scoring projection.
+    """
+    df_tokens = lines.select(*keep, scoring_tokens(text).alias("_tokens"))
+    _, topic = topic_columns(F.col("_tokens"), taxonomy)
+    pos, neg = hit_columns(F.col("_tokens"), lexicon)
+    return select_where(df_tokens, keep, {"topic": topic, "polarity": polarity(pos, neg, ratio)},
+                        lambda r: r["topic"].isNotNull())
 
 
 def with_mean(df: DataFrame, total: str = "sentiment_sum", n: str = "line_count",

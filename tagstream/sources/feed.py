@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagstream.functions.payload import payload_document, rejection_reason, typed_member
+from tagstream.functions.rows import select_where
 from tagstream.functions.text import NON_TERM, text_lines
 
 
 def _checked(feed: DataFrame, raw: str = "raw") -> DataFrame:
-    doc = payload_document(F.col(raw))
-    return feed.withColumn("_doc", doc).withColumn("_reason", rejection_reason(F.col("_doc")))
+    """The feed with its parsed document ``_doc`` (parsed once per row)."""
+    return feed.withColumn("_doc", payload_document(F.col(raw)))
 
 
 def parse_posts(feed: DataFrame, raw: str = "raw") -> DataFrame:
@@ -27,17 +28,19 @@ def parse_posts(feed: DataFrame, raw: str = "raw") -> DataFrame:
     ``post_id`` is member ``id`` only when it is a 64-bit integer; ``lang`` only when a string.
     """
     doc = F.col("_doc")
-    return (_checked(feed, raw).where(F.col("_reason").isNull())
-            .select("delivery_id", "received_at", "author_id",
-                    typed_member(doc, "id", "bigint").alias("post_id"),
-                    typed_member(doc, "lang", "string").alias("lang"),
-                    F.variant_get(doc, "$.text", "string").alias("text")))
+    fields = {"_reason": rejection_reason(doc),
+              "post_id": typed_member(doc, "id", "bigint"),
+              "lang": typed_member(doc, "lang", "string"),
+              "text": F.variant_get(doc, "$.text", "string")}
+    valid = select_where(_checked(feed, raw), ["delivery_id", "received_at", "author_id"], fields,
+                         lambda r: r["_reason"].isNull())
+    return valid.drop("_reason")
 
 
 def rejected_posts(feed: DataFrame, raw: str = "raw") -> DataFrame:
     """Every delivery that parse_posts rejects, with ``raw`` unchanged and the reason."""
-    return (_checked(feed, raw).where(F.col("_reason").isNotNull())
-            .select("delivery_id", "received_at", raw, F.col("_reason").alias("reason")))
+    return select_where(_checked(feed, raw), ["delivery_id", "received_at", raw],
+                        {"reason": rejection_reason(F.col("_doc"))}, lambda r: r["reason"].isNotNull())
 
 
 def split_posts(feed: DataFrame, raw: str = "raw") -> tuple[DataFrame, DataFrame]:
