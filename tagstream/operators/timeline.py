@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from tagstream.functions.text import DECIMAL, HMS
 from tagstream.functions.timebucket import DAY, seconds_of_day, utc_time_of_day
+from tagstream.session import materialize
 from tagstream.sources.timeline import _cells, first_headers, read_timeline, timeline_data_rows
 
-DEFAULT_CHUNK_TICKS = 4096
+DEFAULT_CHUNK_TICKS = 65_536
 DEFAULT_CHUNK_LINES = 100_000
 
 
@@ -41,8 +42,9 @@ def cumulative_timeline(events: DataFrame, key: str, tick: str, measures: dict,
     event); without it a key starts at its own first tick.
     """
     names = list(measures)
-    per_tick = (events.groupBy(key, tick).agg(*[e.alias(n) for n, e in measures.items()])
-                .withColumn("_t", F.unix_seconds(F.col(tick))).drop(tick))
+    # One row per busy (key, tick): small, and read by four branches below, so it is written once.
+    per_tick = materialize(events.groupBy(key, tick).agg(*[e.alias(n) for n, e in measures.items()])
+                           .withColumn("_t", F.unix_seconds(F.col(tick))).drop(tick), "timeline_ticks")
     first = per_tick.select(F.min("_t")).scalar()
     last = per_tick.select(F.max("_t")).scalar()
     span = every_s * chunk_ticks

@@ -19,7 +19,7 @@ TICK_S = 2
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "post_feed")
+    return inputs.feed(spark, data_dir)
 
 
 def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagstream.session import spread
 from tagstream.sources import config
 from tagstream.sources.feed import frame_lines, language_filter, parse_posts
 from tagstream.sources.relay import read_relay_lines
@@ -12,7 +13,11 @@ from tagstream.sources.tables import read_table
 
 
 def relay(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_relay_lines(spark, data_dir)
+    return spread(read_relay_lines(spark, data_dir))
+
+
+def feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "post_feed"))
 
 
 def watchlist(spark: SparkSession, data_dir: str, list_name: str = "default") -> tuple[str, ...]:
@@ -40,7 +45,7 @@ def topic_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_posts(read_table(spark, data_dir, "post_feed"))
+    return parse_posts(feed(spark, data_dir))
 
 
 def english_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +62,7 @@ def timeline_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prose(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "prose_docs").select("doc_id", "body")
+    return spread(read_table(spark, data_dir, "prose_docs").select("doc_id", "body"))
 
 
 def no_rows_like(df: DataFrame) -> DataFrame:

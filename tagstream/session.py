@@ -38,3 +38,26 @@ def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:
     if len(rows) > max_rows:
         raise ConfigTooLarge(f"{what} holds more than {max_rows} rows")
     return rows
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a table below the checkpoint folder and read it back.
+
+    Used for small intermediate results that several branches of a plan read,
+    so the expensive work behind them runs once and survives executor loss.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work (JSON parsing, regex cleaning) at least one partition per core.
+
+    A small input file may scan as one or two partitions, leaving most cores idle.
+    When the scan has fewer partitions than the cluster's default parallelism the
+    rows are dealt round-robin to that many; a large input already has more
+    partitions than cores, and is left alone.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
