@@ -133,6 +133,10 @@ SELECT line_id, token_no, received_at, lower(token) AS hashtag FROM t WHERE lowe
 
 HASHTAG_COUNTS_SQL = f"WITH {RELAY},\n{_counts('default')}"
 
+HASHTAG_COUNTS_PER_RELAY_SQL = f"WITH {_watchlist('default')},\n" + \
+    "mentions AS (SELECT relay, lower(unnest(string_split(line, ' '))) AS hashtag FROM relay_lines)\n" + \
+    "SELECT relay, hashtag, count(*) AS hashtag_count FROM mentions WHERE hashtag IN (SELECT term FROM watch) GROUP BY ALL"
+
 HASHTAG_COUNTS_CUSTOM_LIST_SQL = f"WITH {RELAY},\n{_counts('energy')}"
 
 HASHTAG_COUNTS_PER_HOUR_SQL = f"""WITH {_watchlist('default')}, m AS ({HASHTAG_MENTIONS_SQL})

@@ -81,3 +81,9 @@ def hashtag_timeline_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     m = tr.mention_keys(inputs.relay(spark, data_dir), inputs.watchlist(spark, data_dir), keep=("received_at",))
     ev = m.select(bucket_end(F.col("received_at"), HOUR).alias("tick"), "hashtag")
     return tl.cumulative_timeline(ev, "hashtag", "tick", {"hashtag_count": F.count(F.lit(1))}, HOUR)
+
+
+def hashtag_counts_per_relay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watchlist counts per relay connection, to spot a relay that drops or repeats lines."""
+    lines = inputs.spread(read_table(spark, data_dir, "relay_lines"))
+    return tr.hashtag_counts(lines, inputs.watchlist(spark, data_dir), by=("relay",))

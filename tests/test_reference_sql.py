@@ -18,6 +18,7 @@ CASES = {
     "hashtag_mentions": (trends.hashtag_mentions, R.HASHTAG_MENTIONS_SQL),
     "watchlist_terms": (trends.watchlist_terms, R.WATCHLIST_TERMS_SQL),
     "hashtag_counts_custom_list": (trends.hashtag_counts_custom_list, R.HASHTAG_COUNTS_CUSTOM_LIST_SQL),
+    "hashtag_counts_per_relay": (trends.hashtag_counts_per_relay, R.HASHTAG_COUNTS_PER_RELAY_SQL),
     "hashtag_timeline_hourly": (trends.hashtag_timeline_hourly, R.HASHTAG_TIMELINE_HOURLY_SQL),
     "topic_totals": (sentiment.topic_totals, R.TOPIC_TOTALS_SQL),
     "topic_sentiment": (sentiment.topic_sentiment, R.TOPIC_SENTIMENT_SQL),
