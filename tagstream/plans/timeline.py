@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagstream.operators import timeline as tl
 from tagstream.plans import inputs
@@ -38,7 +37,7 @@ def timeline_csv_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return tl.timeline_issues(inputs.timeline_lines(spark, data_dir))
 
 
-def _topic_names(wide: DataFrame, spark: SparkSession, data_dir: str) -> list[str]:
+def _topic_names(spark: SparkSession, data_dir: str) -> list[str]:
     return list(inputs.taxonomy(spark, data_dir).topics)
 
 
@@ -46,7 +45,7 @@ def timeline_csv_sink(spark: SparkSession, data_dir: str, folder: str | None = N
     """Write the hourly topic timeline as a wide CSV file and return its lines, numbered from 1."""
     folder = folder or new_work_dir(spark, "timeline_csv")
     wide = topic_timeline_wide(spark, data_dir)
-    tl.write_timeline_csv(wide, _topic_names(wide, spark, data_dir), folder)
+    tl.write_timeline_csv(wide, _topic_names(spark, data_dir), folder)
     return timeline_lines_from_files(spark, folder).select("line_no", "line")
 
 
@@ -54,6 +53,6 @@ def timeline_roundtrip(spark: SparkSession, data_dir: str, folder: str | None =
     """Write the hourly timeline to CSV, read it back and recover per-topic series."""
     folder = folder or new_work_dir(spark, "timeline_roundtrip")
     wide = topic_timeline_wide(spark, data_dir)
-    tl.write_timeline_csv(wide, _topic_names(wide, spark, data_dir), folder)
+    tl.write_timeline_csv(wide, _topic_names(spark, data_dir), folder)
     series = tl.timeline_series_with_time(timeline_lines_from_files(spark, folder))
     return series.select("elapsed_s", "topic", "value")

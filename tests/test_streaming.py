@@ -1,10 +1,8 @@
 """Streams equal batch at every snapshot, resume after a restart, and sinks are idempotent."""
 
-import os
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from tagstream.operators import trends as tr
 from tagstream.plans.streams import hashtag_count_session, hashtag_count_stream
