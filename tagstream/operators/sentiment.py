@@ -123,3 +123,29 @@ def topic_sentiment(scored: DataFrame, by: Sequence[str] = (), n_name: str = "li
 def hourly_topic_sentiment(scored: DataFrame, ts: str = "received_at") -> DataFrame:
     hourly = scored.withColumn("hour_start", bucket_start(col_of(ts), HOUR))
     return topic_sentiment(hourly, by=("hour_start",))
+
+
+def lexicon_hits_by_join(df: DataFrame, lexicon: DataFrame, key: str = "line_id", text: str = "line",
+                         case_sensitive: bool = True) -> DataFrame:
+    """Weighted lexicon hits for a lexicon too large to inline (batch only).
+
+    Tokens are joined with the weighted word table; adaptive execution broadcasts
+    the table when it turns out small and otherwise sort-merge joins, splitting
+    partitions of very frequent words. Hits are then summed per ``key`` (unique
+    per row), so no single key is hot, and joined back so rows without a match
+    get 0 and a null text gets null.
+    """
+    tokens = scoring_tokens(text)
+    if not case_sensitive:
+        tokens = F.transform(tokens, F.lower)
+    toks = df.select(key, F.explode(tokens).alias("word"))
+    if not case_sensitive:
+        from tagstream.sources.config import fold_lexicon_case
+        lexicon = fold_lexicon_case(lexicon)
+    hits = (toks.join(lexicon.select("word", "pos_weight", "neg_weight"), "word")
+            .groupBy(key).agg(F.sum("pos_weight").alias("_pos"), F.sum("neg_weight").alias("_neg")))
+    has_text = F.col(text).isNotNull()
+    return (df.join(hits, key, "left")
+            .withColumn("pos_hits", F.when(has_text, F.coalesce("_pos", F.lit(0))).cast("long"))
+            .withColumn("neg_hits", F.when(has_text, F.coalesce("_neg", F.lit(0))).cast("long"))
+            .drop("_pos", "_neg"))

@@ -9,6 +9,7 @@ from tagstream.functions.timebucket import HOUR, bucket_end
 from tagstream.operators import sentiment as se
 from tagstream.operators import timeline as tl
 from tagstream.plans import inputs
+from tagstream.session import ConfigTooLarge
 from tagstream.sources import config
 from tagstream.sources.tables import read_table
 
@@ -45,8 +46,16 @@ def topic_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lexicon_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weighted positive and negative lexicon matches per relay line."""
-    return se.lexicon_hits(inputs.relay(spark, data_dir), inputs.lexicon(spark, data_dir)).select("line_id", "pos_hits", "neg_hits")
+    """Weighted positive and negative lexicon matches per relay line.
+
+    The lexicon is inlined as hashed sets when it fits; a larger one is joined.
+    """
+    lines = inputs.relay(spark, data_dir)
+    try:
+        out = se.lexicon_hits(lines, inputs.lexicon(spark, data_dir))
+    except ConfigTooLarge:
+        out = se.lexicon_hits_by_join(lines, inputs.lexicon_table(spark, data_dir))
+    return out.select("line_id", "pos_hits", "neg_hits")
 
 
 def line_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
