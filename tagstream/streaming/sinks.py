@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.functions.timebucket import utc_time_of_day
+from tagstream.session import spread
 from tagstream.operators.trends import chart_payload
 
 log = logging.getLogger(__name__)
@@ -179,7 +180,7 @@ def batch_tables_sink(out: str, build: Callable[[DataFrame], dict], on_error: st
     exactly-once even when a batch is retried or the stream restarts.
     """
     def write(df: DataFrame, batch_id: int) -> None:
-        batch = df.persist()
+        batch = spread(df).persist()
         try:
             for name, table in build(batch).items():
                 (table.withColumn("batch_id", F.lit(batch_id).cast("long"))
