@@ -68,9 +68,10 @@ def cumulative_timeline(events: DataFrame, key: str, tick: str, measures: dict,
     running = rows.select(key, "_chunk", "_t", "_grid", *[F.sum(n).over(w).alias(n) for n in names]) \
         .where(F.col("_grid") == 1)
 
-    # Totals per (key, chunk) over grid and data rows, so chunks without events carry the sum forward.
-    offsets = _prefix(rows.groupBy(key, "_chunk").agg(*[F.sum(n).alias(n) for n in names]),
-                      [key], "_chunk", names, inclusive=False)
+    # A chunk's total is the running value at its last grid tick; every grid chunk has one, so
+    # chunks without events carry the sum forward. Same partitioning as the window: no new shuffle.
+    totals = running.groupBy(key, "_chunk").agg(*[F.max_by(n, "_t").alias(n) for n in names])
+    offsets = _prefix(totals, [key], "_chunk", names, inclusive=False)
     offsets = offsets.select(key, "_chunk", *[F.col(n).alias(f"_off_{n}") for n in names])
     out = running.join(offsets, [key, "_chunk"], "left")
     return out.select(F.timestamp_seconds("_t").alias(tick), key,
