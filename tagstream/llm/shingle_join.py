@@ -11,7 +11,8 @@ How pairs are found:
   joins most groups of near copies without comparing all their members.
 * What remains, nodes of different groups at one shingle, goes through an R-tree of count
   vectors: leaves hold nodes of like size, a leaf's corner bounds the overlap of all its
-  members, and only leaves and then pairs that can reach the threshold survive.
+  members, and only leaves and then pairs that can reach the threshold survive. Longer
+  count vectors, whose length follows the size of the set, thin them out further.
 * Surviving pairs are verified on their whole texts.
 
 A shingle with very many nodes is divided into blocks, and every pair of blocks is
@@ -52,7 +53,7 @@ class WordHashes(dict):
     """64-bit hash of a word, computed at first sight; emptied when it grows large."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 400_000:
             self.clear()
         self[word] = found = xxhash.xxh3_64_intdigest(word)
         return found
@@ -103,7 +104,23 @@ def frequent_shingles(docs: DataFrame, text: str, share: float) -> np.ndarray:
     return np.sort(rows["key"].to_numpy(np.int64).view(np.uint64))
 
 
-SKETCH = "n int, set_key binary, counts binary, first_keys array<long>"
+SKETCH = "n int, set_key binary, counts binary, fine_counts binary, first_keys array<long>"
+
+
+def count_vector(shingles: np.ndarray, groups: int) -> np.ndarray:
+    """Number of shingles in each of ``groups`` groups, a power of two, by the upper bits of the hash."""
+    return np.bincount((shingles >> np.uint64(65 - groups.bit_length())).astype(np.int64), minlength=groups)
+
+
+def fine_groups(size: int) -> int:
+    """Groups of the longer count vector that pairs are compared by: four to eight shingles in each."""
+    return max(GROUPS, 1 << max(0, size // 8).bit_length())
+
+
+def shared_at_most(a: np.ndarray, b: np.ndarray) -> int:
+    """Summed coordinate minima of two count vectors; the longer one is folded to the length of the shorter."""
+    n = min(len(a), len(b))
+    return int(np.minimum(a.reshape(n, -1).sum(1), b.reshape(n, -1).sum(1)).sum())
 
 
 def sketch(text: Column, frequent) -> Column:
@@ -116,9 +133,9 @@ def sketch(text: Column, frequent) -> Column:
             late = np.isin(shingles, common, assume_unique=True)
             needed = n - -(-NUMERATOR * n // DENOMINATOR) + 1 if n else 0
             keys = np.concatenate([shingles[~late][:needed], shingles[late][:needed]])[:needed]
-            counts = np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=GROUPS)
-            rows.append((n, xxhash.xxh3_128_digest(shingles.tobytes()), counts.astype("<u4").tobytes(), keys.view(np.int64)))
-        return pd.DataFrame(rows, columns=["n", "set_key", "counts", "first_keys"])
+            rows.append((n, xxhash.xxh3_128_digest(shingles.tobytes()), count_vector(shingles, GROUPS).astype("<u4").tobytes(),
+                         count_vector(shingles, fine_groups(n)).astype("<u2").tobytes(), keys.view(np.int64)))
+        return pd.DataFrame(rows, columns=["n", "set_key", "counts", "fine_counts", "first_keys"])
 
     return F.pandas_udf(describe, SKETCH)(text)
 
@@ -220,14 +237,13 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, text: str, doc
 
 
 def within_bound(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The ``pairs`` whose sizes and count vectors allow the threshold."""
+    """The ``pairs`` whose sizes and longer count vectors allow the threshold."""
     @F.pandas_udf("boolean")
     def possible(size_a: pd.Series, size_b: pd.Series, counts_a: pd.Series, counts_b: pd.Series) -> pd.Series:
-        vectors = [np.frombuffer(b"".join(c), "<u4").reshape(-1, GROUPS) for c in (counts_a, counts_b)]
-        bound = np.minimum(*vectors).sum(1).astype(np.int64)
-        return pd.Series(can_reach(bound, size_a.to_numpy(np.int64), size_b.to_numpy(np.int64)))
+        bound = [shared_at_most(np.frombuffer(a, "<u2"), np.frombuffer(b, "<u2")) for a, b in zip(counts_a, counts_b)]
+        return pd.Series(can_reach(np.array(bound, np.int64), size_a.to_numpy(np.int64), size_b.to_numpy(np.int64)), dtype=bool)
 
-    side = lambda name: nodes.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("counts").alias(f"counts_{name}"))
+    side = lambda name: nodes.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("fine_counts").alias(f"counts_{name}"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
             .where(NUMERATOR * F.greatest("n_a", "n_b") <= DENOMINATOR * F.least("n_a", "n_b"))
             .where(possible("n_a", "n_b", "counts_a", "counts_b")).select("a", "b"))
@@ -258,7 +274,8 @@ def link_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         stars = (near.join(leaders, "key").where("a <> node")
                  .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
         links = stars if links is None else links.union(stars)
-    links = materialize(verified(within_bound(links.distinct(), nodes), nodes, docs, text, doc_id), "leader_links")
+    links = materialize(within_bound(links.distinct(), nodes), "leader_pairs")
+    links = materialize(verified(links, nodes, docs, text, doc_id), "leader_links")
     roots = materialize(connected_components(links), "leader_groups")
 
     # Shingles where nodes of different groups still meet.
@@ -273,7 +290,8 @@ def link_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     spots = spots.join(nodes.select("node", "n", "counts"), "node")
     pairs = (spots.repartition("place").sortWithinPartitions("place")
              .select("place", "node", "root", "side", "n", "counts").mapInPandas(join_places, "a long, b long").distinct())
-    more = verified(materialize(pairs, "candidate_pairs"), nodes, docs, text, doc_id)
+    pairs = materialize(within_bound(materialize(pairs, "candidate_pairs"), nodes), "possible_pairs")
+    more = verified(pairs, nodes, docs, text, doc_id)
     roots = connected_components(links.union(more))
 
     # Back to documents: every copy of a node's set belongs to the node's group.
