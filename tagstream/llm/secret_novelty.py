@@ -96,7 +96,7 @@ def novel_spans(text: str, known: list[Span], min_novelty: float, context_chars:
     return list(found.values())
 
 
-def scan_secrets(text: Column, min_novelty: float = 0.8, context_chars: int = 512) -> Column:
+def scan_secrets(text: Column, min_novelty: float = 0.9, context_chars: int = 512) -> Column:
     """Struct column: counts of the fixed kinds, their digest, and all spans of a text."""
     def scan(texts: pd.Series) -> pd.DataFrame:
         rows = []

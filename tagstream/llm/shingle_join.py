@@ -249,8 +249,8 @@ def within_bound(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
             .where(possible("n_a", "n_b", "counts_a", "counts_b")).select("a", "b"))
 
 
-def link_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", frequent_share: float = 0.002,
-                     leader_rounds: int = 2) -> DataFrame:
+def link_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", frequent_share: float = 0.0005,
+                     leader_rounds: int = 6) -> DataFrame:
     """One row per document: doc_id, n_shingles, and component_id, the smallest id reachable by links."""
     spark = docs.sparkSession
     frequent = spark.sparkContext.broadcast(frequent_shingles(docs, text, frequent_share))
