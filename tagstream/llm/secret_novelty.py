@@ -44,8 +44,8 @@ IDENTIFIERS = (
     "access account address algorithm application argument array async attribute authentication authorization backend "
     "buffer callback certificate channel character checksum children class client cluster collection column command "
     "component config configuration connection constant container content context controller cookie counter create "
-    "credentials database datetime default delete description development directory document element encoding endpoint "
-    "environment error exception execute expiration false field filename filter format frontend function generate get "
+    "credentials database datetime default delete description development directory document documentation element encoding endpoint "
+    "environment error exception execute expiration false field filename filter folder format frontend function generate get "
     "handler hash header hostname identifier implementation import index information initialize input instance integer "
     "interface internal iterator kubernetes language length library listener localhost location logger manager message "
     "metadata method middleware migration model module namespace network notification null number object operation "
