@@ -63,7 +63,3 @@ def timeline_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prose(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "prose_docs").select("doc_id", "body"))
-
-
-def no_rows_like(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))

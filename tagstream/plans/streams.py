@@ -12,12 +12,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tagstream.operators import sentiment as se
 from tagstream.operators import trends as tr
 from tagstream.plans import inputs
 from tagstream.plans.feed import feed_ingest
 from tagstream.session import new_work_dir
+from tagstream.sources.config import normalise_watchlist
 from tagstream.sources.feed import frame_lines, language_filter, parse_posts, rejected_posts
 from tagstream.sources.tables import stream_table, table_path
 from tagstream.streaming import sinks
@@ -113,11 +115,13 @@ def for_each_snapshot(spark: SparkSession, data_dir: str, work: str | None = Non
     history = f"{work}/history"
 
     def record(df: DataFrame, batch_time) -> None:
-        df.select(F.lit(batch_time).cast("timestamp").alias("batch_time"), "*").write.mode("append").parquet(history)
+        # A repeated batch replaces its own partition.
+        (df.select(F.lit(batch_time).cast("timestamp").alias("batch_time"), "*").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(history))
 
     counts = hashtag_count_stream(relay_stream(spark, data_dir), inputs.watchlist(spark, data_dir))
-    _run(counts, sinks.for_each_snapshot(fn or record, clock), work)
-    return spark.read.schema(f"batch_time TIMESTAMP, {COUNTS}").parquet(history) if fn is None else \
+    _run(counts, sinks.for_each_snapshot(fn or record, clock, with_batch=fn is None), work)
+    return spark.read.schema(f"batch_time TIMESTAMP, {COUNTS}, _batch BIGINT").parquet(history).drop("_batch") if fn is None else \
         spark.createDataFrame([], f"batch_time TIMESTAMP, {COUNTS}")
 
 
@@ -212,23 +216,50 @@ def topic_sentiment_job(spark: SparkSession, data_dir: str, work: str | None = N
     snap = sinks.PublishedTable(f"{work}/snapshot", TOPICS)
     timeline = sinks.timeline_row_sink(f"{work}/timeline", taxonomy.topics, run_id, clock)
 
-    def both(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        try:
-            sinks.snapshot_sink(snap)(df, batch_id)
-            timeline(df, batch_id)
-        finally:
-            df.unpersist()
-
     quarantine = run_stream(rejected_posts(feed_stream(spark, data_dir)),
                             sinks.batch_tables_sink(f"{work}/quarantine", lambda b: {"rejects": b}),
                             f"{work}/checkpoint-quarantine", output_mode="append")
     agg = topic_sentiment_stream(_english_line_stream(spark, data_dir), taxonomy, inputs.lexicon(spark, data_dir))
-    main = run_stream(agg, both, f"{work}/checkpoint")
+    main = run_stream(agg, topic_snapshot_sink(snap, timeline), f"{work}/checkpoint")
     drain(quarantine, main)
     return snap.read(spark)
 
 
+def start_hashtag_counts(lines: DataFrame, watchlist, work: str, publish: Callable[[dict], None] | None = None) -> StreamingQuery:
+    """Run the hashtag job live over a stream with a text column ``line``, until the returned query is stopped.
+
+    ``watchlist`` holds the terms chosen at launch. Totals, the published
+    snapshot and the chart payload live in ``work``; starting again with the same folder continues them.
+    """
+    counts = hashtag_count_stream(lines, normalise_watchlist(watchlist))
+    sink = sinks.snapshot_sink(sinks.PublishedTable(f"{work}/snapshot", COUNTS), publish=publish,
+                               payload_table=sinks.PublishedTable(f"{work}/payload", PAYLOAD))
+    return run_stream(counts, sink, f"{work}/checkpoint")
+
+
+def start_topic_sentiment(lines: DataFrame, taxonomy, lexicon, work: str, clock: sinks.Clock = sinks.utc_now) -> StreamingQuery:
+    """Run the topic-sentiment job live over a stream with a text column ``line``, until the returned query is stopped.
+
+    Totals, the published snapshot and the timeline file live in ``work``; starting
+    again with the same folder continues the totals and begins a new run of the timeline.
+    """
+    sink = topic_snapshot_sink(sinks.PublishedTable(f"{work}/snapshot", TOPICS),
+                               sinks.timeline_row_sink(f"{work}/timeline", taxonomy.topics, f"{clock():%Y%m%dT%H%M%S}", clock))
+    return run_stream(topic_sentiment_stream(lines, taxonomy, lexicon), sink, f"{work}/checkpoint")
+
+
+def topic_snapshot_sink(table: sinks.PublishedTable, timeline: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Publish each snapshot and append its timeline line, computing the snapshot once."""
+    def both(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
+        try:
+            sinks.snapshot_sink(table)(df, batch_id)
+            timeline(df, batch_id)
+        finally:
+            df.unpersist()
+    return both
+
+
 def hashtag_count_session(spark: SparkSession, source: str, watchlist, work: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """One session of the running hashtag count over a landing folder of relay-line files.

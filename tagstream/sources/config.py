@@ -88,13 +88,6 @@ def read_lexicon(entries: DataFrame) -> DataFrame:
                  F.count_if(F.col("lexicon") == "negative").cast("long").alias("neg_weight")))
 
 
-def lexicon_from_files(spark, positive_path: str, negative_path: str) -> DataFrame:
-    """Build a weighted lexicon from two word-per-line text files."""
-    def side(path, name):
-        return spark.read.text(path).select(F.col("value").alias("word"), F.lit(name).alias("lexicon"))
-    return read_lexicon(side(positive_path, "positive").unionByName(side(negative_path, "negative")))
-
-
 def fold_lexicon_case(lexicon: DataFrame) -> DataFrame:
     """Lower-case the words and add up the weights of words that become equal."""
     return (lexicon.groupBy(F.lower("word").alias("word"))

@@ -17,7 +17,12 @@ from tagstream.functions.text import NON_TERM, text_lines
 
 
 def _checked(feed: DataFrame, raw: str = "raw") -> DataFrame:
-    """The feed with its parsed document ``_doc`` (parsed once per row)."""
+    """The feed with its parsed document ``_doc`` (parsed once per row).
+
+    An object may repeat a member name; the last value counts. The session setting
+    for that is switched on here.
+    """
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return feed.withColumn("_doc", payload_document(F.col(raw)))
 
 
@@ -43,11 +48,6 @@ def rejected_posts(feed: DataFrame, raw: str = "raw") -> DataFrame:
                         {"reason": rejection_reason(F.col("_doc"))}, lambda r: r["reason"].isNotNull())
 
 
-def split_posts(feed: DataFrame, raw: str = "raw") -> tuple[DataFrame, DataFrame]:
-    """Both sides of the validity check from one parse; cache ``feed`` upstream to read it once."""
-    return parse_posts(feed, raw), rejected_posts(feed, raw)
-
-
 def rejection_summary(rejected: DataFrame) -> DataFrame:
     return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("deliveries"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream.sources.tables import read_table, stream_table, table_path
+from tagstream.sources.tables import ANY_AGE, read_table, stream_table
 
 
 def read_relay_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,10 +23,6 @@ def read_lines(spark: SparkSession, fmt: str = "parquet", path: str | None = Non
         return (spark.readStream.format("socket").options(**options).load()
                 .select(F.current_timestamp().alias("received_at"), F.col("value").alias("line")))
     if fmt == "text":
-        return (spark.readStream.options(**options).text(path)
+        return (spark.readStream.option("maxFileAge", ANY_AGE).options(**options).text(path)
                 .select(F.current_timestamp().alias("received_at"), F.col("value").alias("line")))
     return stream_table(spark, path, "relay_lines", options.get("maxFilesPerTrigger"))
-
-
-def stream_relay_lines(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return stream_table(spark, table_path(data_dir, "relay_lines"), "relay_lines", max_files_per_trigger)

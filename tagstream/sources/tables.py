@@ -16,6 +16,10 @@ SCHEMAS = {
 }
 
 
+# Streams take files of any age: by default Spark passes over a file that is a week older than the newest one read.
+ANY_AGE = "36500d"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -30,7 +34,7 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
 
     A plain file path is turned into a one-entry glob so the file source accepts it.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(_as_glob(path))

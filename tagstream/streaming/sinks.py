@@ -10,6 +10,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,10 +33,11 @@ class PublishedTable:
     Versions go into a ring of ``slots`` partitions (``batch_id % slots``) with
     dynamic partition overwrite, so a write replaces only its own slot and
     storage stays bounded. Readers take the rows of the highest committed
-    batch id, so they never see two snapshots mixed or a half-written one.
+    batch id, so they never see two snapshots mixed or a half-written one. A
+    version that a reader has opened stays for ``slots - 1`` further batches.
     """
 
-    def __init__(self, path: str, schema: str | None = None, slots: int = 3):
+    def __init__(self, path: str, schema: str | None = None, slots: int = 32):
         self.path = path
         self.schema = schema
         self.slots = slots
@@ -62,11 +64,14 @@ class PublishedTable:
         return v.where(F.col("_batch") == latest).drop("_batch", "_slot")
 
     def exists(self, spark: SparkSession) -> bool:
+        """Whether any version was written; a table that is there but cannot be read raises."""
         try:
-            spark.read.parquet(self.path).schema
+            spark.read.parquet(self.path)
             return True
-        except Exception:
-            return False
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return False
+            raise
 
 
 def _guard(fn: Callable[[DataFrame, int], None], on_error: str) -> Callable[[DataFrame, int], None]:
@@ -89,7 +94,8 @@ def snapshot_sink(table: PublishedTable, publish: Callable[[dict], None] | None
                   label: str = "hashtag", value: str = "hashtag_count") -> Callable[[DataFrame, int], None]:
     """Publish each complete snapshot; optionally also its chart payload (to a table and/or a callback)."""
     def write(df: DataFrame, batch_id: int) -> None:
-        snap = df.persist()
+        cached = df.is_cached  # then the caller still needs it afterwards
+        snap = df if cached else df.persist()
         try:
             table.write(snap, batch_id)
             if payload_table is not None or publish is not None:
@@ -100,23 +106,30 @@ def snapshot_sink(table: PublishedTable, publish: Callable[[dict], None] | None
                     row = payload.first()
                     publish({"labels": list(row.labels), "counts": list(row.counts), "payload": row.payload})
         finally:
-            snap.unpersist()
+            if not cached:
+                snap.unpersist()
     return _guard(write, on_error)
 
 
 def for_each_snapshot(fn: Callable[[DataFrame, datetime], None], clock: Clock = utc_now,
-                      on_error: str = "raise") -> Callable[[DataFrame, int], None]:
-    """Hand each batch's snapshot and its batch time (from ``clock``) to ``fn``."""
-    return _guard(lambda df, batch_id: fn(df, clock()), on_error)
+                      on_error: str = "raise", with_batch: bool = False) -> Callable[[DataFrame, int], None]:
+    """Hand each batch's snapshot and its batch time (from ``clock``) to ``fn``.
+
+    The snapshot's column ``_batch`` tells a repeated batch from a new one when
+    ``with_batch`` is set.
+    """
+    def call(df: DataFrame, batch_id: int) -> None:
+        fn(df.withColumn("_batch", F.lit(batch_id).cast("long")) if with_batch else df, clock())
+    return _guard(call, on_error)
 
 
-def console_sink(clock: Clock = utc_now, rows: int = 20, then: Callable[[DataFrame, int], None] | None = None,
+def console_sink(clock: Clock = utc_now, then: Callable[[DataFrame, int], None] | None = None,
                  on_error: str = "raise") -> Callable[[DataFrame, int], None]:
-    """Print a time banner and the snapshot table after each batch."""
+    """Print a time banner and the whole snapshot table after each batch."""
     def show(df: DataFrame, batch_id: int) -> None:
         print(f"-------------------------------------------\nTime: {clock():%Y-%m-%d %H:%M:%S}\n"
               f"-------------------------------------------", flush=True)
-        df.show(rows, truncate=False)
+        df.show(max(1, df.count()), truncate=False)
         if then is not None:
             then(df, batch_id)
     return _guard(show, on_error)

@@ -8,13 +8,12 @@ from tagstream.sources import config
 POSITIVE = ["good", "great", "love", "happy", "help", "help", "well-made"]
 NEGATIVE = ["bad", "awful", "hate", "poor", "sad", "cant"]
 
-# Made up for the tests: an ordered taxonomy; '#usa' and '#gpu' decide by token position.
+# An ordered taxonomy of the tests' own; a line with tags of two topics shows which position decides.
 TAXONOMY = [
-    ("Countries", 1, ["#country", "#usa", "#uk", "#canada"]),
-    ("Stocks", 2, ["#tsla", "#uber"]),
-    ("Car Brands", 3, ["#bmw", "#ford", "#jeep"]),
-    ("Weather", 4, ["#rainy", "#cold"]),
-    ("Computer Parts", 5, ["#gpu", "#pc"]),
+    ("Board Games", 1, ["#chess", "#dice", "#domino"]),
+    ("Sea Travel", 2, ["#ferry", "#yacht"]),
+    ("Baking", 3, ["#rye", "#dough"]),
+    ("Night Sky", 4, ["#comet", "#moon", "#planet"]),
 ]
 
 

@@ -4,7 +4,7 @@ from tagstream.sources import feed as fd
 
 # Made up for the test: payloads shaped like feed deliveries, some deliberately broken.
 PAYLOADS = [
-    (1, '{"id": 7, "text": "good\\n#usa", "lang": "en"}', "ok"),
+    (1, '{"id": 7, "text": "good\\n#chess", "lang": "en"}', "ok"),
     (2, '{bad', "invalid_json"),
     (3, '{"other": 1}', "missing_text"),
     (4, '{"text": 5}', "non_string_text"),
@@ -39,7 +39,7 @@ def test_valid_and_rejected_partition_the_feed(spark):
 
 def test_typed_members(spark):
     rows = {r.delivery_id: r for r in fd.parse_posts(feed_df(spark)).collect()}
-    assert (rows[1].post_id, rows[1].lang, rows[1].text) == (7, "en", "good\n#usa")
+    assert (rows[1].post_id, rows[1].lang, rows[1].text) == (7, "en", "good\n#chess")
     assert (rows[16].post_id, rows[16].lang, rows[16].text) == (None, None, "\U0001F600 x")
 
 
@@ -58,9 +58,9 @@ def test_frame_lines_breaks(spark):
 
 
 def test_track_filter_whole_terms(spark):
-    texts = ["#ai rocks", "#aid here", "#ramen tonight", "ramen tonight", "Go #Canada,", "x"]
+    texts = ["#ai rocks", "#aid here", "#ramen tonight", "ramen tonight", "Go #Domino,", "x"]
     df = spark.createDataFrame(list(enumerate(texts)), "delivery_id BIGINT, text STRING")
-    kept = {r.delivery_id for r in fd.track_filter(df, ["#AI", "ramen", "#canada"]).collect()}
+    kept = {r.delivery_id for r in fd.track_filter(df, ["#AI", "ramen", "#domino"]).collect()}
     assert kept == {0, 3, 4}
 
 
@@ -68,3 +68,10 @@ def test_language_filter_is_exact(spark):
     df = spark.createDataFrame([(1, "en"), (2, "EN"), (3, "und"), (4, None), (5, "es")], "delivery_id BIGINT, lang STRING")
     assert {r.delivery_id for r in fd.language_filter(df).collect()} == {1}
     assert {r.delivery_id for r in fd.language_filter(df, ["en", "es"]).collect()} == {1, 5}
+
+
+def test_repeated_member_names_are_valid_and_the_last_counts(spark):
+    raw = '{"text": "first", "id": 1, "text": "second"}'
+    df = spark.createDataFrame([(1, None, None, raw)], "delivery_id BIGINT, received_at TIMESTAMP, author_id BIGINT, raw STRING")
+    assert [r.text for r in fd.parse_posts(df).collect()] == ["second"]
+    assert fd.rejected_posts(df).count() == 0

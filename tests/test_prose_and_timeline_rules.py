@@ -10,7 +10,7 @@ from tests import fixtures as fx
 STOPS = ("i", "am", "a", "the", "is", "it", "so")
 
 PROSE = [
-    ("I am having a good day", ["having", "good", "day"], 1),
+    ("the soup is so good tonight", ["soup", "good", "tonight"], 1),
     ("(sad) good!", ["good"], 1),
     ("(so sad) day", ["sad", "day"], -1),
     ("choruses Chorus", ["es", "Chorus"], 0),
@@ -40,12 +40,12 @@ def test_null_body_scores_null(spark):
 
 
 TIMELINE = [
-    "Time,Countries,Car Brands",
+    "Time,Board Games,Sea Travel",
     "10:00:00,,",
     "10:00:02,1.0,oops",
     "10:00:04,0.5",
-    "Time,Countries,Car Brands",
-    "Time,Countries,Car Brands",
+    "Time,Board Games,Sea Travel",
+    "Time,Board Games,Sea Travel",
     "10:01:00,,-1.0",
 ]
 
@@ -60,13 +60,13 @@ def test_timeline_series_and_elapsed(spark):
     series = {}
     for r in sorted(rows, key=lambda r: r.line_no):
         series.setdefault(r.topic, []).append((r.elapsed_s, r.value))
-    assert series["Countries"] == [(0, 0.0), (2, 1.0), (4, 0.5), (60, 0.0)]
-    assert series["Car Brands"] == [(0, 0.0), (2, 0.0), (4, 0.0), (60, -1.0)]
+    assert series["Board Games"] == [(0, 0.0), (2, 1.0), (4, 0.5), (60, 0.0)]
+    assert series["Sea Travel"] == [(0, 0.0), (2, 0.0), (4, 0.0), (60, -1.0)]
 
 
 def test_read_timeline_keeps_cells_as_text(spark):
     rows = read_timeline(timeline_lines(spark, TIMELINE)).where("line_no = 4").orderBy("topic_pos").collect()
-    assert [(r.topic, r.cell) for r in rows] == [("Countries", "0.5"), ("Car Brands", None)]
+    assert [(r.topic, r.cell) for r in rows] == [("Board Games", "0.5"), ("Sea Travel", None)]
 
 
 def test_midnight_rolls_over(spark):

@@ -8,21 +8,21 @@ from tests import fixtures as fx
 
 CASES = [
     # line, topic, pos, neg, polarity
-    ("good #usa", "Countries", 1, 0, 1),
-    ("Good #USA", "Countries", 0, 0, 0),          # sentiment words are case-sensitive
-    ("good! #usa", "Countries", 0, 0, 0),         # punctuation stays attached
-    ("good #usa,", None, 1, 0, 1),                # '#usa,' is not a tag
-    ("gr8eat #usa2018", "Countries", 1, 0, 1),    # digits are deleted first
-    ("good #uk's", None, 1, 0, 1),                # becomes '#uks'
-    ("can't #bmw", "Car Brands", 0, 1, -1),       # apostrophe deleted: 'cant'
-    ("#gpu #usa bad", "Computer Parts", 0, 1, -1),  # leftmost tag decides
-    ("good\t#cold", "Weather", 1, 0, 1),          # white space becomes a space
-    ("help bad #tsla", "Stocks", 2, 1, 1),        # repeated lexicon entry weighs 2
-    ("good bad #tsla", "Stocks", 1, 1, 0),
-    (" ".join(["good"] * 5 + ["bad"] * 4) + " #pc", "Computer Parts", 5, 4, 0),   # exactly 5:4
-    (" ".join(["good"] * 4 + ["bad"] * 3) + " #pc", "Computer Parts", 4, 3, 1),
-    ("well-made #ford", "Car Brands", 1, 0, 1),
-    ("not good #rainy", "Weather", 1, 0, 1),      # no negation handling
+    ("good #chess", "Board Games", 1, 0, 1),
+    ("Good #CHESS", "Board Games", 0, 0, 0),          # sentiment words are case-sensitive
+    ("good! #chess", "Board Games", 0, 0, 0),         # punctuation stays attached
+    ("good #chess,", None, 1, 0, 1),                # '#chess,' is not a tag
+    ("gr8eat #chess2018", "Board Games", 1, 0, 1),    # digits are deleted first
+    ("good #dice's", None, 1, 0, 1),                # becomes '#dices'
+    ("can't #ferry", "Sea Travel", 0, 1, -1),       # apostrophe deleted: 'cant'
+    ("#comet #chess bad", "Night Sky", 0, 1, -1),  # leftmost tag decides
+    ("good\t#rye", "Baking", 1, 0, 1),          # white space becomes a space
+    ("help bad #dough", "Baking", 2, 1, 1),        # repeated lexicon entry weighs 2
+    ("good bad #dough", "Baking", 1, 1, 0),
+    (" ".join(["good"] * 5 + ["bad"] * 4) + " #moon", "Night Sky", 5, 4, 0),   # exactly 5:4
+    (" ".join(["good"] * 4 + ["bad"] * 3) + " #moon", "Night Sky", 4, 3, 1),
+    ("well-made #yacht", "Sea Travel", 1, 0, 1),
+    ("not good #rye", "Baking", 1, 0, 1),      # no negation handling
     ("", None, 0, 0, 0),
     ("  ", None, 0, 0, 0),
 ]
@@ -71,9 +71,9 @@ def test_shared_tag_goes_to_first_topic(spark):
 
 
 def test_stripped_option_matches_punctuated_tags(spark):
-    df = fx.lines(spark, ["#usa, good", "#Ford! x", "#cold… now", "#uk's"])
+    df = fx.lines(spark, ["#chess, good", "#Yacht! x", "#rye… now", "#dice's"])
     got = [r.topic for r in se.assign_topic(df, fx.taxonomy(spark), strip_punct=True).orderBy("line_id").collect()]
-    assert got == ["Countries", "Car Brands", "Weather", None]
+    assert got == ["Board Games", "Sea Travel", "Baking", None]
 
 
 def test_read_lexicon_normalises_words(spark):

@@ -1,15 +1,20 @@
 """Streams equal batch at every snapshot, resume after a restart, and sinks are idempotent."""
 
+import glob
+import os
+import time
 import uuid
 
 import pytest
 
 from tagstream.operators import trends as tr
-from tagstream.plans.streams import hashtag_count_session, hashtag_count_stream
+from tagstream.plans.streams import (hashtag_count_session, hashtag_count_stream, read_timeline_rows, start_hashtag_counts,
+                                     start_topic_sentiment)
 from tagstream.session import checkpoint_root
 from tagstream.sources.tables import SCHEMAS, stream_table
 from tagstream.streaming import sinks
 from tagstream.streaming.runner import drain, run_stream
+from tests import fixtures as fx
 from tests.compare import assert_same_rows, spark_rows
 
 WATCH = ("#ai", "#vr", "#iot")
@@ -112,3 +117,60 @@ def test_timeline_row_sink_writes_header_once_per_run(spark):
     sink(snap, 1)
     lines = [r.line for r in read_timeline_rows(spark, folder).orderBy("batch_id", "line_in_batch").collect()]
     assert lines == ["Time,A,B c", "10:00:02,0.5,", "10:00:02,0.5,"]
+
+
+def test_files_older_than_those_already_read_are_counted(spark):
+    work, landing = fresh(spark, "late"), fresh(spark, "landing")
+    land(spark, landing, 0, BATCHES[0])
+    hashtag_count_session(spark, f"{landing}/*", WATCH, work)
+    land(spark, landing, 1, BATCHES[2])
+    ten_days_ago = time.time() - 10 * 86400
+    for path in glob.glob(f"{landing}/b1/*.parquet"):
+        os.utime(path, (ten_days_ago, ten_days_ago))
+    assert sorted(spark_rows(hashtag_count_session(spark, f"{landing}/*", WATCH, work))) == [("#ai", 2), ("#iot", 1), ("#vr", 3)]
+
+
+def test_unreadable_table_raises_and_keeps_its_rows(spark):
+    table = sinks.PublishedTable(fresh(spark, "broken"), "hashtag STRING, hashtag_count BIGINT")
+    rows = lambda *r: spark.createDataFrame(list(r), "hashtag STRING, hashtag_count BIGINT")
+    merge = sinks.upsert_sink(table, "hashtag")
+    merge(rows(("#ai", 1), ("#vr", 1)), 0)
+    read, table.read = table.read, lambda *a, **k: (_ for _ in ()).throw(OSError("store is away"))
+    with pytest.raises(OSError):
+        merge(rows(("#ai", 2)), 1)
+    table.read = read
+    merge(rows(("#ai", 2)), 1)
+    assert sorted(spark_rows(table.read(spark))) == [("#ai", 2), ("#vr", 1)]
+
+
+def test_open_snapshot_survives_ten_batches(spark):
+    table = sinks.PublishedTable(fresh(spark, "slow"), "x INT")
+    write = lambda i: table.write(spark.createDataFrame([(i,)], "x INT"), i)
+    write(0)
+    opened = table.read(spark)
+    for i in range(1, 11):
+        write(i)
+    assert spark_rows(opened) == [(0,)] and spark_rows(table.read(spark)) == [(10,)]
+
+
+def test_live_hashtag_job_continues_after_a_relaunch(spark):
+    work, landing = fresh(spark, "live"), fresh(spark, "landing")
+    for i, want in ((0, [("#ai", 2)]), (2, [("#ai", 2), ("#iot", 1)])):
+        land(spark, landing, i, BATCHES[i])
+        drain(start_hashtag_counts(stream_table(spark, f"{landing}/*", "relay_lines"), ["#AI", "#iot"], work))
+        snapshot = sinks.PublishedTable(f"{work}/snapshot")
+        assert sorted(spark_rows(snapshot.read(spark))) == want
+        payload = sinks.PublishedTable(f"{work}/payload").read(spark).first()
+        assert sorted(zip(payload.labels, payload.counts)) == want
+
+
+def test_live_topic_job_continues_after_a_relaunch(spark):
+    work, landing = fresh(spark, "live_topics"), fresh(spark, "landing")
+    for i, texts, want in ((0, ["good #chess", "bad #rye"], 1), (1, ["good #chess"], 2)):
+        land(spark, landing, i, texts)
+        drain(start_topic_sentiment(stream_table(spark, f"{landing}/*", "relay_lines"), fx.taxonomy(spark), fx.lexicon(spark), work))
+        rows = {r.topic: r.line_count for r in sinks.PublishedTable(f"{work}/snapshot").read(spark).collect()}
+        assert rows == {"Board Games": want, "Baking": 1}
+    lines = [r.line for r in read_timeline_rows(spark, f"{work}/timeline").orderBy("run", "batch_id", "line_in_batch").collect()]
+    assert lines[0].startswith("Time,Board Games,") and sum(line.startswith("Time") for line in lines) == 2
+    assert lines[-1].endswith(",1.0,,-1.0,")
