@@ -39,7 +39,9 @@ from tagstream.session import materialize
 WORDS = 5
 # The threshold as a fraction, so that comparisons are exact: 4/5 of the union.
 NUMERATOR, DENOMINATOR = 4, 5
-GROUPS = 64
+GROUPS = 256
+# Coordinates are bytes; this value stands for itself and all larger counts.
+FULL = 255
 LEAF = 32
 BLOCK = 2048
 # Candidate documents, 24 bytes each, are broadcast up to this number and shuffled beyond it.
@@ -113,12 +115,24 @@ def count_vector(shingles: np.ndarray, groups: int) -> np.ndarray:
 
 
 def fine_groups(size: int) -> int:
-    """Groups of the longer count vector that pairs are compared by: four to eight shingles in each."""
-    return max(GROUPS, 1 << max(0, size // 8).bit_length())
+    """Groups of the longer count vector that pairs are compared by: about one shingle in each, four in those of large sets."""
+    return max(GROUPS, 1 << (size if size < 1024 else size // 4).bit_length())
+
+
+def as_bytes(counts: np.ndarray) -> bytes:
+    return np.minimum(counts, FULL).astype(np.uint8).tobytes()
+
+
+def overlap_bound(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Summed coordinate minima of count vectors: two sets share no more shingles than this."""
+    least = np.minimum(a, b)
+    return np.where((least == FULL).any(-1), np.iinfo(np.int32).max, least.sum(-1, dtype=np.int64))
 
 
 def shared_at_most(a: np.ndarray, b: np.ndarray) -> int:
-    """Summed coordinate minima of two count vectors; the longer one is folded to the length of the shorter."""
+    """``overlap_bound`` of two vectors of any lengths; the longer one is folded to the length of the shorter."""
+    if len(a) == len(b) or FULL in a or FULL in b:
+        return int(overlap_bound(a, b)) if len(a) == len(b) else np.iinfo(np.int32).max
     n = min(len(a), len(b))
     return int(np.minimum(a.reshape(n, -1).sum(1), b.reshape(n, -1).sum(1)).sum())
 
@@ -133,8 +147,8 @@ def sketch(text: Column, frequent) -> Column:
             late = np.isin(shingles, common, assume_unique=True)
             needed = n - -(-NUMERATOR * n // DENOMINATOR) + 1 if n else 0
             keys = np.concatenate([shingles[~late][:needed], shingles[late][:needed]])[:needed]
-            rows.append((n, xxhash.xxh3_128_digest(shingles.tobytes()), count_vector(shingles, GROUPS).astype("<u4").tobytes(),
-                         count_vector(shingles, fine_groups(n)).astype("<u2").tobytes(), keys.view(np.int64)))
+            rows.append((n, xxhash.xxh3_128_digest(shingles.tobytes()), as_bytes(count_vector(shingles, GROUPS)),
+                         as_bytes(count_vector(shingles, fine_groups(n))), keys.view(np.int64)))
         return pd.DataFrame(rows, columns=["n", "set_key", "counts", "fine_counts", "first_keys"])
 
     return F.pandas_udf(describe, SKETCH)(text)
@@ -156,7 +170,7 @@ def tree_join(sizes: np.ndarray, counts: np.ndarray, groups: np.ndarray, sides:
     two_sides = sides.any() and not sides.all()
     found_a, found_b = [], []
     for i, leaf in enumerate(leaves):
-        bound = np.minimum(corners[i], corners[i:]).sum(1)
+        bound = overlap_bound(corners[i], corners[i:])
         for j in i + np.flatnonzero(can_reach(bound, smallest[i], smallest[i:])):
             a, b = leaf[:, None], leaves[j][None, :]
             ok = (groups[a] != groups[b]) & ((a < b) if i == j else True)
@@ -164,7 +178,7 @@ def tree_join(sizes: np.ndarray, counts: np.ndarray, groups: np.ndarray, sides:
                 ok &= sides[a] != sides[b]
             x, y = np.nonzero(ok)
             x, y = leaf[x], leaves[j][y]
-            keep = can_reach(np.minimum(counts[x], counts[y]).sum(1), sizes[x], sizes[y])
+            keep = can_reach(overlap_bound(counts[x], counts[y]), sizes[x], sizes[y])
             found_a.append(x[keep])
             found_b.append(y[keep])
     none = np.zeros(0, np.int64)
@@ -175,7 +189,7 @@ def place_pairs(rows: pd.DataFrame) -> pd.DataFrame:
     """Pairs (a, b) of nodes from whole places; ``rows`` are sorted by place."""
     place, node, size = rows["place"].to_numpy(), rows["node"].to_numpy(), rows["n"].to_numpy(np.int64)
     group, side = rows["root"].to_numpy(), rows["side"].to_numpy(bool)
-    counts = np.frombuffer(b"".join(rows["counts"]), "<u4").reshape(len(rows), GROUPS).astype(np.int64)
+    counts = np.frombuffer(b"".join(rows["counts"]), np.uint8).reshape(len(rows), GROUPS)
     starts = np.flatnonzero(np.diff(place, prepend=place[0] - 1))
     lengths = np.diff(starts, append=len(rows))
     found = []
@@ -186,7 +200,7 @@ def place_pairs(rows: pd.DataFrame) -> pd.DataFrame:
         if not len(a):
             break
         a = a[group[a] != group[a + d]]
-        a = a[can_reach(np.minimum(counts[a], counts[a + d]).sum(1), size[a], size[a + d])]
+        a = a[can_reach(overlap_bound(counts[a], counts[a + d]), size[a], size[a + d])]
         found.append(np.stack([node[a], node[a + d]], 1))
     for start, length in zip(starts[lengths > LEAF], lengths[lengths > LEAF]):
         here = slice(start, start + length)
@@ -240,7 +254,7 @@ def within_bound(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The ``pairs`` whose sizes and longer count vectors allow the threshold."""
     @F.pandas_udf("boolean")
     def possible(size_a: pd.Series, size_b: pd.Series, counts_a: pd.Series, counts_b: pd.Series) -> pd.Series:
-        bound = [shared_at_most(np.frombuffer(a, "<u2"), np.frombuffer(b, "<u2")) for a, b in zip(counts_a, counts_b)]
+        bound = [shared_at_most(np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)) for a, b in zip(counts_a, counts_b)]
         return pd.Series(can_reach(np.array(bound, np.int64), size_a.to_numpy(np.int64), size_b.to_numpy(np.int64)), dtype=bool)
 
     side = lambda name: nodes.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("fine_counts").alias(f"counts_{name}"))
@@ -250,7 +264,7 @@ def within_bound(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def link_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", frequent_share: float = 0.0005,
-                     leader_rounds: int = 6) -> DataFrame:
+                     leader_rounds: int = 4) -> DataFrame:
     """One row per document: doc_id, n_shingles, and component_id, the smallest id reachable by links."""
     spark = docs.sparkSession
     frequent = spark.sparkContext.broadcast(frequent_shingles(docs, text, frequent_share))
@@ -261,7 +275,7 @@ def link_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     sets = rows.where("n > 0").groupBy("set_key").agg(F.min("row_id").alias("node"))
     nodes = rows.join(sets.select(F.col("node").alias("row_id")), "row_id").withColumnRenamed("row_id", "node")
     at_key = Window.partitionBy("key")
-    met = (nodes.select("node", F.posexplode("first_keys").alias("place", "key"))
+    met = (nodes.select("node", F.explode("first_keys").alias("key"))
            .withColumn("n_nodes", F.count(F.lit(1)).over(at_key)).where("n_nodes > 1"))
     met = materialize(met, "shared_shingles")
     nodes = materialize(nodes.drop("first_keys").join(met.select("node").distinct(), "node"), "candidate_nodes")
@@ -269,9 +283,8 @@ def link_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     # Leaders: at each shingle, the node with the smallest hash; another hash in every round.
     links = None
     for n in range(leader_rounds):
-        near = met.where("place < 8")
-        leaders = near.groupBy("key").agg(F.min_by("node", F.xxhash64(F.lit(n), "node")).alias("a"))
-        stars = (near.join(leaders, "key").where("a <> node")
+        leaders = met.groupBy("key").agg(F.min_by("node", F.xxhash64(F.lit(n), "node")).alias("a"))
+        stars = (met.join(leaders, "key").where("a <> node")
                  .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
         links = stars if links is None else links.union(stars)
     links = materialize(within_bound(links.distinct(), nodes), "leader_pairs")
