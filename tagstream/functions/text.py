@@ -35,7 +35,7 @@ HMS = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 # A decimal number with optional sign, fraction and exponent, spaces around allowed.
 DECIMAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
-# Polarity threshold used by the reference scorer: one side must outweigh the other 5:4.
+# Polarity threshold: one side must outweigh the other 5:4.
 DEFAULT_RATIO = Fraction(5, 4)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tagstream.functions.rows import select_where
 from tagstream.functions.text import DEFAULT_RATIO, clean_light, col_of, polarity, space_tokens, strip_punctuation
 from tagstream.functions.timebucket import HOUR, bucket_start
-from tagstream.sources.config import LexiconSets, Taxonomy
+from tagstream.sources.config import LexiconSets, Taxonomy, fold_lexicon_case
 
 
 def clean_posts(df: DataFrame, text: str = "line", out: str = "clean") -> DataFrame:
@@ -125,27 +125,36 @@ def hourly_topic_sentiment(scored: DataFrame, ts: str = "received_at") -> DataFr
     return topic_sentiment(hourly, by=("hour_start",))
 
 
-def lexicon_hits_by_join(df: DataFrame, lexicon: DataFrame, key: str = "line_id", text: str = "line",
-                         case_sensitive: bool = True) -> DataFrame:
-    """Weighted lexicon hits for a lexicon too large to inline (batch only).
+def token_hits(rows: DataFrame, lexicon: DataFrame, keep: Sequence[str], tokens: str = "_tokens") -> DataFrame:
+    """``keep`` columns of every row with its weighted hits, for a word table of any size.
 
-    Tokens are joined with the weighted word table; adaptive execution broadcasts
-    the table when it turns out small and otherwise sort-merge joins, splitting
-    partitions of very frequent words. Hits are then summed per ``key`` (unique
-    per row), so no single key is hot, and joined back so rows without a match
-    get 0 and a null text gets null.
+    Tokens are left-joined with the word table, so rows without a match stay and get 0;
+    null tokens give null hits. Adaptive execution broadcasts a word table that turns
+    out small and otherwise splits the partitions of very frequent words. Rows are
+    told apart by a number of their own, so equal keys are not added up.
     """
+    numbered = rows.select(F.monotonically_increasing_id().alias("_row"), *keep, F.col(tokens).alias("_words"))
+    words = numbered.select("_row", *keep, F.col("_words").isNotNull().alias("_has_text"), F.explode_outer("_words").alias("word"))
+    hits = (words.join(lexicon.select("word", "pos_weight", "neg_weight"), "word", "left")
+            .groupBy("_row", *keep, "_has_text").agg(F.sum("pos_weight").alias("_pos"), F.sum("neg_weight").alias("_neg")))
+    count = lambda c: F.when(F.col("_has_text"), F.coalesce(c, F.lit(0))).cast("long")
+    return hits.select(*keep, count("_pos").alias("pos_hits"), count("_neg").alias("neg_hits"))
+
+
+def lexicon_hits_by_join(df: DataFrame, lexicon: DataFrame, text: str = "line", keep: Sequence[str] = ("line_id",),
+                         case_sensitive: bool = True) -> DataFrame:
+    """``keep`` columns, pos_hits and neg_hits of every row, by joining its tokens with the word table (batch only)."""
     tokens = scoring_tokens(text)
     if not case_sensitive:
-        tokens = F.transform(tokens, F.lower)
-    toks = df.select(key, F.explode(tokens).alias("word"))
-    if not case_sensitive:
-        from tagstream.sources.config import fold_lexicon_case
-        lexicon = fold_lexicon_case(lexicon)
-    hits = (toks.join(lexicon.select("word", "pos_weight", "neg_weight"), "word")
-            .groupBy(key).agg(F.sum("pos_weight").alias("_pos"), F.sum("neg_weight").alias("_neg")))
-    has_text = F.col(text).isNotNull()
-    return (df.join(hits, key, "left")
-            .withColumn("pos_hits", F.when(has_text, F.coalesce("_pos", F.lit(0))).cast("long"))
-            .withColumn("neg_hits", F.when(has_text, F.coalesce("_neg", F.lit(0))).cast("long"))
-            .drop("_pos", "_neg"))
+        tokens, lexicon = F.transform(tokens, F.lower), fold_lexicon_case(lexicon)
+    return token_hits(df.select(*keep, tokens.alias("_tokens")), lexicon, keep)
+
+
+def lexicon_candidates(df: DataFrame, lexicon: DataFrame, text: str = "line") -> DataFrame:
+    """Words outside the lexicon that occur in a positive or negative line, with the number of lines of each polarity."""
+    scored = token_hits(df.select(scoring_tokens(text).alias("_tokens")), lexicon, keep=("_tokens",))
+    words = scored.select(polarity("pos_hits", "neg_hits").alias("polarity"), F.explode(F.array_distinct("_tokens")).alias("word"))
+    lines = lambda p: F.count_if(F.col("polarity") == p)
+    return (words.where("word <> ''").groupBy("word")
+            .agg(lines(1).alias("positive_lines"), lines(-1).alias("negative_lines"), lines(0).alias("neutral_lines"))
+            .where("positive_lines + negative_lines > 0").join(lexicon.select("word"), "word", "left_anti"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagstream.functions.text import col_of, is_hashtag, space_tokens
+from tagstream.functions.timebucket import DAY, HOUR, bucket_start
 
 
 def _in(c: Column, values: Sequence[str]) -> Column:
@@ -75,6 +76,41 @@ def top_hashtags(lines: DataFrame, k: int = 10, line: str = "line") -> DataFrame
     return top.select(rank.cast("int").alias("rank"), "hashtag", "hashtag_count")
 
 
+def rising_hashtags(lines: DataFrame, k: int = 10, ts: str = "received_at", line: str = "line") -> DataFrame:
+    """For each UTC day after the first, the ``k`` hashtags whose mentions rose most over the calendar day before.
+
+    Only rises above 0 count; ties go by hashtag in code-point order. Lines without a time are left out.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros(col_of(ts)) / (DAY * 1_000_000)).cast("int"))
+    dated = lines.select(day.alias("day"), line).where("day is not null")
+    tags = F.filter(F.transform(space_tokens(line), F.lower), is_hashtag)
+    counts = dated.select("day", F.explode(tags).alias("hashtag")).groupBy("day", "hashtag").agg(F.count(F.lit(1)).alias("mentions"))
+    # A day's counts are also the next day's previous counts.
+    none = F.lit(0).cast("long")
+    both = counts.select("day", "hashtag", "mentions", none.alias("previous_mentions")).union(
+        counts.select(F.date_add("day", 1), "hashtag", none, "mentions"))
+    rises = (both.groupBy("day", "hashtag").agg(F.sum("mentions").alias("mentions"), F.sum("previous_mentions").alias("previous_mentions"))
+             .where((F.col("mentions") > F.col("previous_mentions")) & (F.col("day") > dated.select(F.min("day")).scalar())))
+    order = Window.partitionBy("day").orderBy(F.desc(F.col("mentions") - F.col("previous_mentions")), "hashtag")
+    return (rises.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("day", "rank", "hashtag", "mentions", "previous_mentions"))
+
+
+def hashtag_pairs(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Every two hashtags that share a line: number of lines with both, and with each of them.
+
+    A line counts once however often it repeats a hashtag. Pairs are formed within one line only.
+    """
+    held = lines.select(F.array_distinct(F.filter(F.transform(space_tokens(line), F.lower), is_hashtag)).alias("tags"))
+    totals = held.select(F.explode("tags").alias("hashtag")).groupBy("hashtag").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (held.where(F.size("tags") > 1).select("tags", F.explode("tags").alias("hashtag_a"))
+             .select("hashtag_a", F.explode(F.filter("tags", lambda t: t > F.col("hashtag_a"))).alias("hashtag_b"))
+             .groupBy("hashtag_a", "hashtag_b").agg(F.count(F.lit(1)).alias("lines")))
+    return (pairs.join(totals.select(F.col("hashtag").alias("hashtag_a"), F.col("n").alias("lines_a")), "hashtag_a")
+            .join(totals.select(F.col("hashtag").alias("hashtag_b"), F.col("n").alias("lines_b")), "hashtag_b")
+            .select("hashtag_a", "hashtag_b", "lines", "lines_a", "lines_b"))
+
+
 def approx_top_hashtags(lines: DataFrame, k: int = 10, max_items_tracked: int = 10_000,
                         line: str = "line") -> DataFrame:
     """Approximate top-``k`` hashtags from a mergeable frequent-items sketch.
@@ -111,6 +147,5 @@ def snapshot_sql(snapshot: DataFrame, query: str = "SELECT hashtag, hashtag_coun
 
 
 def hourly_counts(mentions: DataFrame, ts: str = "received_at", key: str = "hashtag") -> DataFrame:
-    from tagstream.functions.timebucket import HOUR, bucket_start
     return (mentions.groupBy(bucket_start(col_of(ts), HOUR).alias("hour_start"), key)
             .agg(F.count(F.lit(1)).alias("mentions")))

@@ -149,6 +149,23 @@ c AS (SELECT hashtag, count(*) AS hashtag_count FROM h WHERE hashtag LIKE '#_%'
 SELECT CAST(row_number() OVER (ORDER BY hashtag_count DESC, hashtag) AS INTEGER) AS rank, hashtag, hashtag_count
 FROM c ORDER BY hashtag_count DESC, hashtag LIMIT 10"""
 
+RISING_HASHTAGS_SQL = """WITH d AS (SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, line FROM relay_lines),
+h AS (SELECT day, lower(unnest(string_split(line, ' '))) AS hashtag FROM d),
+c AS (SELECT day, hashtag, count(*) AS n FROM h WHERE hashtag LIKE '#_%' GROUP BY ALL),
+r AS (SELECT c.day, c.hashtag, c.n AS mentions, coalesce(p.n, 0) AS previous_mentions
+      FROM c LEFT JOIN c p ON p.hashtag = c.hashtag AND p.day = c.day - 1)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY mentions - previous_mentions DESC, hashtag) AS INTEGER) AS rank,
+       hashtag, mentions, previous_mentions
+FROM r WHERE mentions > previous_mentions AND day > (SELECT min(day) FROM d) QUALIFY rank <= 10"""
+
+HASHTAG_PAIRS_SQL = """WITH l AS (SELECT row_number() OVER () AS id, line FROM relay_lines),
+t AS (SELECT DISTINCT id, hashtag FROM (SELECT id, lower(unnest(string_split(line, ' '))) AS hashtag FROM l) WHERE hashtag LIKE '#_%'),
+n AS (SELECT hashtag, count(*) AS n FROM t GROUP BY hashtag),
+p AS (SELECT a.hashtag AS hashtag_a, b.hashtag AS hashtag_b, count(*) AS lines
+      FROM t a JOIN t b ON a.id = b.id AND a.hashtag < b.hashtag GROUP BY ALL)
+SELECT hashtag_a, hashtag_b, lines, x.n AS lines_a, y.n AS lines_b
+FROM p JOIN n x ON x.hashtag = hashtag_a JOIN n y ON y.hashtag = hashtag_b"""
+
 HASHTAG_SNAPSHOT_SQL_SQL = HASHTAG_COUNTS_SQL
 
 CHART_PAYLOAD_SQL = f"""WITH c AS ({HASHTAG_COUNTS_SQL}),
@@ -179,6 +196,18 @@ TOPIC_FILTER_SQL = _relay_scoring() + "\nSELECT s.id AS line_id, r.line FROM sco
 
 LEXICON_HITS_SQL = _relay_scoring() + "\nSELECT id AS line_id, pos_hits, neg_hits FROM scored_all"
 
+LEXICON_HITS_LARGE_LEXICON_SQL = LEXICON_HITS_SQL.replace("FROM lexicon_entries", "FROM large_lexicon")
+
+LEXICON_CANDIDATES_SQL = f"""WITH {LEXICON},
+l AS (SELECT row_number() OVER () AS id, {_clean_light('line')} AS clean FROM relay_lines),
+t AS (SELECT id, unnest(string_split(clean, ' ')) AS word FROM l),
+h AS (SELECT id, coalesce(sum(pos_weight), 0) AS pos, coalesce(sum(neg_weight), 0) AS neg FROM t LEFT JOIN lexicon USING (word) GROUP BY id),
+p AS (SELECT id, CASE WHEN 4 * pos > 5 * neg THEN 1 WHEN 4 * neg > 5 * pos THEN -1 ELSE 0 END AS polarity FROM h)
+SELECT word, count(*) FILTER (WHERE polarity = 1) AS positive_lines, count(*) FILTER (WHERE polarity = -1) AS negative_lines,
+       count(*) FILTER (WHERE polarity = 0) AS neutral_lines
+FROM (SELECT DISTINCT id, word FROM t WHERE word <> '') JOIN p USING (id)
+WHERE word NOT IN (SELECT word FROM lexicon) GROUP BY word HAVING count(*) FILTER (WHERE polarity <> 0) > 0"""
+
 LINE_POLARITY_SQL = _relay_scoring() + "\nSELECT id AS line_id, polarity FROM scored_all"
 
 SCORE_LINES_SQL = _relay_scoring() + "\nSELECT id AS line_id, received_at, topic, polarity FROM scored_all WHERE topic IS NOT NULL"

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagstream.functions.text import polarity
 from tagstream.functions.timebucket import HOUR, bucket_end
 from tagstream.operators import sentiment as se
 from tagstream.operators import timeline as tl
 from tagstream.plans import inputs
-from tagstream.session import ConfigTooLarge
 from tagstream.sources import config
 from tagstream.sources.tables import read_table
 
@@ -46,21 +46,24 @@ def topic_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lexicon_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weighted positive and negative lexicon matches per relay line.
+    """Weighted positive and negative lexicon matches per relay line."""
+    return se.lexicon_hits_by_join(inputs.relay(spark, data_dir), inputs.lexicon_table(spark, data_dir))
 
-    The lexicon is inlined as hashed sets when it fits; a larger one is joined.
-    """
-    lines = inputs.relay(spark, data_dir)
-    try:
-        out = se.lexicon_hits(lines, inputs.lexicon(spark, data_dir))
-    except ConfigTooLarge:
-        out = se.lexicon_hits_by_join(lines, inputs.lexicon_table(spark, data_dir))
-    return out.select("line_id", "pos_hits", "neg_hits")
+
+def lexicon_hits_large_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """lexicon_hits against the large word lists, hundreds of thousands of words."""
+    lexicon = config.read_lexicon(read_table(spark, data_dir, "large_lexicon"))
+    return se.lexicon_hits_by_join(inputs.relay(spark, data_dir), lexicon)
 
 
 def line_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polarity (-1, 0, 1) per relay line by the 5:4 rule."""
-    return se.line_polarity(inputs.relay(spark, data_dir), inputs.lexicon(spark, data_dir)).select("line_id", "polarity")
+    return lexicon_hits(spark, data_dir).select("line_id", polarity("pos_hits", "neg_hits").alias("polarity"))
+
+
+def lexicon_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words missing from the lexicon, by the polarity of the relay lines they occur in, to extend the word lists."""
+    return se.lexicon_candidates(inputs.relay(spark, data_dir), inputs.lexicon_table(spark, data_dir))
 
 
 def _scored(spark: SparkSession, data_dir: str, case_sensitive: bool = True) -> DataFrame:

@@ -61,6 +61,16 @@ def top_trending_hashtags(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     return tr.top_hashtags(inputs.relay(spark, data_dir), k)
 
 
+def rising_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day, the ten hashtags whose mentions rose most over the day before."""
+    return tr.rising_hashtags(inputs.relay(spark, data_dir))
+
+
+def hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often two hashtags share a line, to find related tags for watchlists and topics."""
+    return tr.hashtag_pairs(inputs.relay(spark, data_dir))
+
+
 def approx_trending_hashtags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Approximate top-k hashtags from a bounded-memory mergeable sketch."""
     return tr.approx_top_hashtags(inputs.relay(spark, data_dir), k)

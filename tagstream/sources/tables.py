@@ -10,6 +10,7 @@ SCHEMAS = {
     "prose_docs": "doc_id BIGINT, submitted_at TIMESTAMP, title STRING, lang STRING, body STRING",
     "timeline_csv": "row_id BIGINT, file_name STRING, line_no INT, line STRING",
     "lexicon_entries": "entry_id BIGINT, lexicon STRING, line_no INT, word STRING",
+    "large_lexicon": "entry_id BIGINT, lexicon STRING, line_no INT, word STRING",
     "topic_tags": "tag_id BIGINT, topic STRING, topic_rank INT, tag STRING",
     "watch_terms": "term_id BIGINT, list_name STRING, term STRING",
     "stop_words": "word_id BIGINT, word STRING",

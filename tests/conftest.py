@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["post_feed", "relay_lines", "prose_docs", "timeline_csv", "lexicon_entries",
+TABLES = ["post_feed", "relay_lines", "prose_docs", "timeline_csv", "lexicon_entries", "large_lexicon",
           "topic_tags", "watch_terms", "stop_words"]
 
 

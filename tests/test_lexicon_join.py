@@ -23,3 +23,10 @@ def test_join_handles_null_and_unmatched_lines(spark):
     lex = config.read_lexicon(fx.lexicon_entries(spark))
     got = {r.line_id: (r.pos_hits, r.neg_hits) for r in se.lexicon_hits_by_join(df, lex).collect()}
     assert got == {1: (None, None), 2: (0, 0), 3: (4, 1)}
+
+
+def test_join_keeps_rows_with_equal_keys_apart(spark):
+    df = spark.createDataFrame([(1, "good"), (1, "good"), (1, "bad")], "line_id BIGINT, line STRING")
+    from tagstream.sources import config
+    lex = config.read_lexicon(fx.lexicon_entries(spark))
+    assert sorted(spark_rows(se.lexicon_hits_by_join(df, lex))) == [(1, 0, 1), (1, 1, 0), (1, 1, 0)]

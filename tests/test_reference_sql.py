@@ -31,6 +31,10 @@ CASES = {
     "assign_topic_stripped": (sentiment.assign_topic_stripped, R.ASSIGN_TOPIC_STRIPPED_SQL),
     "topic_filter": (sentiment.topic_filter, R.TOPIC_FILTER_SQL),
     "lexicon_hits": (sentiment.lexicon_hits, R.LEXICON_HITS_SQL),
+    "rising_hashtags": (trends.rising_hashtags, R.RISING_HASHTAGS_SQL),
+    "hashtag_pairs": (trends.hashtag_pairs, R.HASHTAG_PAIRS_SQL),
+    "lexicon_hits_large_lexicon": (sentiment.lexicon_hits_large_lexicon, R.LEXICON_HITS_LARGE_LEXICON_SQL),
+    "lexicon_candidates": (sentiment.lexicon_candidates, R.LEXICON_CANDIDATES_SQL),
     "line_polarity": (sentiment.line_polarity, R.LINE_POLARITY_SQL),
     "score_lines": (sentiment.score_lines, R.SCORE_LINES_SQL),
     "topic_timeline_hourly": (sentiment.topic_timeline_hourly, R.TOPIC_TIMELINE_HOURLY_SQL),
