@@ -71,8 +71,6 @@ CUES = {
 }
 CUE_OF = {word: cue for cue, words in CUES.items() for word in words.split()}
 EDGE = "edge"
-# Weight of the label "other" for a token of unseen shape: such a token is never taken for personal data.
-UNSEEN = 50.0
 
 
 def token_feature(token: str) -> str:
@@ -85,13 +83,31 @@ def token_feature(token: str) -> str:
         return cue
     shape = []
     for ch in core[:24]:
-        kind = "X" if ch.isupper() else "x" if ch.isalpha() else "d" if ch.isdigit() else ch if ch in "-/.'" else "o"
+        kind = "X" if ch.isupper() else "x" if ch.isalpha() else "d" if ch.isdigit() else "'" if ch == "’" else ch if ch in "-/.'" else "o"
         if not shape or shape[-1] != kind:
             shape.append(kind)
     end = "," if token[-1:] in ",;:" else "." if token[-1:] in ".!?" else ""
     return "".join(shape[:6]) + ("+" if len(core) > 7 else "") + end
 
 
+def coarse_feature(feature: str) -> str:
+    """What a shape is made of: the feature of tokens whose own shape the labelled table lacks."""
+    if feature == EDGE or feature in CUES:
+        return feature
+    letters = "".join(sorted(set(feature) & set("Xx")))
+    if "o" in feature or not letters and "d" not in feature:
+        return "~o"
+    if "d" in feature:
+        return "~Xd" if "X" in letters else "~xd" if letters else "~d"
+    return "~x" if feature[0] == "x" else "~" + letters
+
+
+def feature_id(ids: dict, token: str) -> int:
+    """Id of the token's feature, else of its coarser one; 0, where neighbours alone decide, if both are unseen."""
+    feature = token_feature(token)
+    return ids.get(feature) or ids.get(coarse_feature(feature), 0)
+
+
 # ---------------------------------------------------------------- the field
 
 @dataclass
@@ -123,16 +139,23 @@ def labelled_table() -> list[tuple[list[str], list[int]]]:
 
 
 def fit_field(rows: list[tuple[list[str], list[int]]], steps: int = 300, rate: float = 0.1, decay: float = 0.01) -> ChainField:
-    """Maximum-likelihood weights with an L2 penalty, by Adam over the whole labelled table."""
-    features = sorted({token_feature(t) for tokens, _ in rows for t in tokens})
+    """Maximum-likelihood weights with an L2 penalty, by Adam over the whole labelled table.
+
+    Every sentence counts three times: as it is, and with the shapes of its even or odd
+    tokens made coarser, which fits the coarse shapes among neighbours of known shape.
+    """
+    exact = [([token_feature(t) for t in tokens], labels) for tokens, labels in rows]
+    rows = exact + [([coarse_feature(f) if i % 2 == odd else f for i, f in enumerate(found)], labels)
+                    for odd in (0, 1) for found, labels in exact]
+    features = sorted({f for found, _ in rows for f in found})
     ids = {EDGE: 1} | {f: i + 2 for i, f in enumerate(features)}
-    k, longest = len(LABELS), max(len(tokens) for tokens, _ in rows)
+    k, longest = len(LABELS), max(len(found) for found, _ in rows)
     x = np.ones((len(rows), longest + 2), np.int64)
     y = np.zeros((len(rows), longest), np.int64)
     mask = np.zeros((len(rows), longest), bool)
-    for i, (tokens, labels) in enumerate(rows):
-        x[i, 1:len(tokens) + 1] = [ids[token_feature(t)] for t in tokens]
-        y[i, :len(tokens)], mask[i, :len(tokens)] = labels, True
+    for i, (found, labels) in enumerate(rows):
+        x[i, 1:len(found) + 1] = [ids[f] for f in found]
+        y[i, :len(found)], mask[i, :len(found)] = labels, True
     weights = [np.zeros((len(ids) + 1, k)) for _ in range(3)] + [np.zeros((k, k))]
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
     views = (x[:, 1:-1], x[:, :-2], x[:, 2:])
@@ -153,7 +176,6 @@ def fit_field(rows: list[tuple[list[str], list[int]]], steps: int = 300, rate: f
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)
             w -= rate * (m / (1 - 0.9 ** n)) / (np.sqrt(v / (1 - 0.99 ** n)) + 1e-8)
-    weights[0][0, 0] = UNSEEN  # row 0 stands for shapes that the labelled table lacks
     return ChainField(ids, *weights)
 
 
@@ -237,7 +259,7 @@ class FeatureIds(dict):
     def __missing__(self, token: str) -> int:
         if len(self) > 500_000:
             self.clear()
-        self[token] = found = self.ids.get(token_feature(token), 0)
+        self[token] = found = feature_id(self.ids, token)
         return found
 
 
