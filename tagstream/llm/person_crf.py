@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from functools import lru_cache
+from operator import eq
 from pathlib import Path
 
 import numpy as np
@@ -71,6 +72,7 @@ CUES = {
 }
 CUE_OF = {word: cue for cue, words in CUES.items() for word in words.split()}
 EDGE = "edge"
+AGAIN = "again"  # a word that repeats the one before it; repeated numbers keep their shape
 
 
 def token_feature(token: str) -> str:
@@ -92,7 +94,7 @@ def token_feature(token: str) -> str:
 
 def coarse_feature(feature: str) -> str:
     """What a shape is made of: the feature of tokens whose own shape the labelled table lacks."""
-    if feature == EDGE or feature in CUES:
+    if feature == AGAIN or feature in CUES:
         return feature
     letters = "".join(sorted(set(feature) & set("Xx")))
     if "o" in feature or not letters and "d" not in feature:
@@ -102,6 +104,11 @@ def coarse_feature(feature: str) -> str:
     return "~x" if feature[0] == "x" else "~" + letters
 
 
+def repeats(words: list[str]) -> list[int]:
+    """Positions of the words that repeat the one before them."""
+    return [i for i, same in enumerate(map(eq, words[1:], words), 1) if same and words[i].strip(".,;:!?").isalpha()]
+
+
 def feature_id(ids: dict, token: str) -> int:
     """Id of the token's feature, else of its coarser one; 0, where neighbours alone decide, if both are unseen."""
     feature = token_feature(token)
@@ -144,11 +151,14 @@ def fit_field(rows: list[tuple[list[str], list[int]]], steps: int = 300, rate: f
     Every sentence counts three times: as it is, and with the shapes of its even or odd
     tokens made coarser, which fits the coarse shapes among neighbours of known shape.
     """
-    exact = [([token_feature(t) for t in tokens], labels) for tokens, labels in rows]
+    exact = []
+    for tokens, labels in rows:
+        again = set(repeats(tokens))
+        exact.append(([AGAIN if i in again else token_feature(t) for i, t in enumerate(tokens)], labels))
     rows = exact + [([coarse_feature(f) if i % 2 == odd else f for i, f in enumerate(found)], labels)
                     for odd in (0, 1) for found, labels in exact]
     features = sorted({f for found, _ in rows for f in found})
-    ids = {EDGE: 1} | {f: i + 2 for i, f in enumerate(features)}
+    ids = {EDGE: 1, AGAIN: 2} | {f: i + 3 for i, f in enumerate(f for f in features if f != AGAIN)}
     k, longest = len(LABELS), max(len(found) for found, _ in rows)
     x = np.ones((len(rows), longest + 2), np.int64)
     y = np.zeros((len(rows), longest), np.int64)
@@ -245,8 +255,8 @@ def default_field() -> ChainField:
 # ---------------------------------------------------------------- texts
 
 TOKEN = re.compile(r"\S+")
-# Names, numbers and addresses have few tokens; a longer run of one label is repeated or capitalised text.
-LONGEST = 6
+# A token that ends with one of these is the last of its span: the next name of a list starts a new one.
+SEPARATORS = ",;:!?|"
 
 
 class FeatureIds(dict):
@@ -264,18 +274,19 @@ class FeatureIds(dict):
 
 
 def labelled_spans(text: str, labels: np.ndarray, known: list[Span]) -> list[Span]:
-    """Runs of equally labelled tokens as spans without outer punctuation, where no known span lies."""
+    """Runs of equally labelled tokens as spans without outer punctuation, where no known span lies.
+
+    Runs end at line breaks and separating punctuation, and may have any length.
+    """
     found, run = [], None
     for m, label in zip(TOKEN.finditer(text), labels):
-        if run and label == run[1] and "\n" not in text[run[2]:m.start()]:
-            run = (run[0], label, m.end(), run[3] + 1)
+        if run and label == run[1] and text[run[2] - 1] not in SEPARATORS and "\n" not in text[run[2]:m.start()]:
+            run = (run[0], label, m.end())
             continue
         found += [run] if run else []
-        run = (m.start(), label, m.end(), 1) if label else None
+        run = (m.start(), label, m.end()) if label else None
     spans = []
-    for start, label, end, tokens in found + ([run] if run else []):
-        if tokens > LONGEST:
-            continue
+    for start, label, end in found + ([run] if run else []):
         raw = text[start:end]
         start, end = end - len(raw.lstrip(".,;:!?()[]{}\"'")), start + len(raw.rstrip(".,;:!?()[]{}\"'"))
         if start < end and not overlaps(start, end, known):
@@ -291,7 +302,10 @@ def personal_spans(texts: list[str], field: ChainField, memory: FeatureIds) -> l
         for line in text.split("\n"):
             words = line.split()
             if words:
+                start = len(features)
                 features += map(memory.__getitem__, words)
+                for i in repeats(words):
+                    features[start + i] = field.feature_ids[AGAIN]
                 lengths.append(len(words))
         tokens_of.append(len(features) - before)
     labels = viterbi(field, np.array(features, np.int64), np.array(lengths, np.int64)) if features else np.zeros(0, np.int8)
