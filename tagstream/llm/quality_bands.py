@@ -37,10 +37,12 @@ class Band:
     high: float
 
 
-# Plain prose shrinks 0.9 to 1.3 times at 100 bytes, about twice at 4 KB and 2.4 to 3 times beyond
-# 100 KB. Base64 text stays near 1.3 at any length. The limits leave a wide margin on both sides.
-BANDS = (Band(256, 0.0, 3.0), Band(1024, 1.05, 4.0), Band(4096, 1.2, 5.0),
-         Band(32768, 1.35, 6.0), Band(float("inf"), 1.35, 8.0))
+# Random base64 text in words of any length rarely shrinks more than 1.2 times at 256 bytes, at most 1.24 at 500, 1.31 at
+# 1000, 1.37 at 4 KB and 1.39 beyond; prose at least 1.20, 1.36, 1.55, 2.0 and 2.1 times. The lower limits
+# lie between the two. Below 150 bytes the ranges meet, so there is no lower limit. The upper limits leave a wide margin.
+BANDS = (Band(150, 0.0, 3.0), Band(200, 1.08, 3.0), Band(256, 1.2, 3.0), Band(320, 1.17, 4.0), Band(400, 1.21, 4.0),
+         Band(512, 1.28, 4.0), Band(768, 1.32, 4.0), Band(1024, 1.38, 4.0), Band(4096, 1.45, 5.0),
+         Band(32768, 1.45, 6.0), Band(float("inf"), 1.45, 8.0))
 
 
 def text_counts(data: bytes) -> tuple[int, int, int, int, int]:
