@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is never main text.
-DROPPED = frozenset("head script style noscript template nav footer header aside form button select textarea "
+DROPPED = frozenset("head title script style noscript template nav footer header aside form button select textarea "
                     "iframe object svg canvas dialog menu".split())
 BLOCKS = frozenset("address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
                    "hr li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
@@ -32,8 +32,12 @@ BLOCKS = frozenset("address article blockquote body center dd details div dl dt
 CLOSES = {tag: frozenset({"p"}) for tag in BLOCKS - {"body", "dd", "dt", "li", "td", "th", "tr"}}
 CLOSES |= {"li": frozenset({"li", "p"}), "dd": frozenset({"dd", "dt", "p"}), "dt": frozenset({"dd", "dt", "p"}),
            "td": frozenset({"td", "th", "p"}), "th": frozenset({"td", "th", "p"}), "tr": frozenset({"tr", "td", "th", "p"})}
+# Only here "<path/>" is an element without content.
+FOREIGN = frozenset({"svg", "math"})
+# A page may leave out </head>: these tags end it.
+AFTER_HEAD = BLOCKS | {"body", "nav", "header", "footer", "aside", "form"}
 # Beyond these an opening tag does not look for elements to end.
-FENCES = frozenset("article body div main section table ul ol dl blockquote".split())
+FENCES = frozenset("article body div main section table ul ol dl blockquote nav header footer aside form menu dialog".split())
 
 # Words in class, id or role that mark page furniture and reader comments.
 FURNITURE = re.compile(
@@ -54,35 +58,45 @@ class Element:
 
 
 class TreeBuilder(HTMLParser):
-    """Element tree of a page without the elements that never hold main text."""
+    """Element tree of a page without the elements that never hold main text.
+
+    A dropped element is parsed like any other, so it ends where a browser ends it,
+    but its parent does not list it.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("body", None)
-        self.skipping: list[str] = []  # open elements inside a dropped one, the dropped one first
+        self.head: Element | None = None  # while it is open
 
     def handle_starttag(self, tag, attrs):
-        if self.skipping:
-            if tag not in VOID and tag in (self.skipping[0], *BLOCKS):
-                self.skipping.append(tag)
-            return
+        if self.head is not None and tag in AFTER_HEAD:
+            self.at, self.head = self.head.parent, None
         if tag in ("html", "body"):
             return
         if tag in CLOSES:
             self._close(CLOSES[tag])
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
-        if tag in DROPPED or hidden or (marks and tag not in ("article", "main") and FURNITURE.search(marks)):
-            if tag not in VOID:
-                self.skipping.append(tag)
-            return
+        dropped = tag in DROPPED or hidden or (marks and tag not in ("article", "main") and FURNITURE.search(marks))
         element = Element(tag, self.at)
-        self.at.items.append(element)
+        if not dropped:
+            self.at.items.append(element)
         if tag not in VOID:
             self.at = element
+            if tag == "head":
+                self.head = element
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)  # "<p/>" opens an element, as browsers have it
+        if tag in FOREIGN or self._inside(FOREIGN):
+            self.handle_endtag(tag)  # ... except in drawings
+
+    def _inside(self, tags: frozenset) -> bool:
+        element = self.at
+        while element is not None and element.tag not in tags:
+            element = element.parent
+        return element is not None
 
     def _close(self, tags: frozenset) -> None:
         """End the nearest open element of ``tags``, unless a fence lies between."""
@@ -96,29 +110,19 @@ class TreeBuilder(HTMLParser):
             self._close(tags)
 
     def handle_endtag(self, tag):
-        if self.skipping:
-            if tag in self.skipping:
-                while self.skipping.pop() != tag:
-                    pass
-            elif tag == "body" or (tag in ("article", "main") and self._is_open(tag)):
-                self.skipping = []  # the dropped element was never closed
-            if self.skipping or tag not in ("body", "article", "main"):
-                return
-        if tag in ("html", "body") or not self._is_open(tag):
+        if tag in ("html", "body"):
+            self.at, self.head = self.root, None  # text after the end still belongs to the page
             return
-        while self.at.tag != tag:
-            self.at = self.at.parent
-        self.at = self.at.parent
-
-    def _is_open(self, tag: str) -> bool:
         element = self.at
         while element.parent is not None and element.tag != tag:
             element = element.parent
-        return element.parent is not None
+        if element.parent is not None:
+            self.at = element.parent
+            if tag == "head":
+                self.head = None
 
     def handle_data(self, data):
-        if not self.skipping:
-            self.at.items.append(data)
+        self.at.items.append(data)
 
 
 def measure(root: Element) -> list[Element]:
