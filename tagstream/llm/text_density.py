@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is never main text.
-DROPPED = frozenset("head title script style noscript template nav footer header aside form button select textarea "
+DROPPED = frozenset("head title script style noscript template nav footer header aside button select textarea "
                     "iframe object svg canvas dialog menu".split())
 BLOCKS = frozenset("address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
                    "hr li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
@@ -39,22 +39,26 @@ AFTER_HEAD = BLOCKS | {"body", "nav", "header", "footer", "aside", "form"}
 # Beyond these an opening tag does not look for elements to end.
 FENCES = frozenset("article body div main section table ul ol dl blockquote nav header footer aside form menu dialog".split())
 
-# Words in class, id or role that mark page furniture and reader comments.
+# Whole class names, ids and roles that mark page furniture, and those that mark reader comments.
+PLACE = r"(?:(?:site|page|main|top|bottom|left|right|primary|secondary|global)[_-]?)?"
+PART = r"(?:[_-]?(?:left|right|top|bottom|primary|secondary|list|links|box|bar|area|section|block|menu|nav|form|buttons?|\d+))?"
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|comments?|commentlist|disqus|respond|replies|reply|"
-    r"sidebar|side-?bar|nav|navbar|navigation|menu|breadcrumbs?|footer|header|masthead|cookies?|consent|gdpr|notice|"
-    r"newsletter|subscribe|signup|login|popup|modal|overlay|share|sharing|social|related|recommend\w*|pagination|pager|"
-    r"widget|toolbar|search|complementary|contentinfo|hidden)(?:$|[\s_-])", re.I)
+    rf"(?<!\S){PLACE}(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|sidebar|side-bar|nav|navbar|navigation|menu|breadcrumbs?|"
+    r"footer|header|masthead|cookies?|consent|gdpr|notice|newsletter|subscribe|signup|login|popup|modal|overlay|share|sharing|social|"
+    rf"related|recommend\w*|pagination|pager|widget|toolbar|search|complementary|contentinfo|hidden){PART}(?!\S)", re.I)
+COMMENTS = re.compile(rf"(?<!\S)(?:comments?|commentlist|disqus(?:_thread)?|respond|replies|reply){PART}(?!\S)", re.I)
+STORY = frozenset({"article", "main"})
 
 
 class Element:
     """An element with its text and children in page order, and the counts of its whole subtree."""
-    __slots__ = ("tag", "parent", "items", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
+    __slots__ = ("tag", "parent", "items", "chars", "tags", "link_chars", "link_tags", "density", "density_sum", "mark")
 
     def __init__(self, tag: str, parent: Element | None):
         self.tag, self.parent, self.items = tag, parent, []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.density_sum = 0.0
+        self.mark = ""  # "furniture" or "comments" where the page says so
 
 
 class TreeBuilder(HTMLParser):
@@ -68,6 +72,7 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("body", None)
         self.head: Element | None = None  # while it is open
+        self.marked = False  # whether any element is
 
     def handle_starttag(self, tag, attrs):
         if self.head is not None and tag in AFTER_HEAD:
@@ -78,10 +83,15 @@ class TreeBuilder(HTMLParser):
             self._close(CLOSES[tag])
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
-        dropped = tag in DROPPED or hidden or (marks and tag not in ("article", "main") and FURNITURE.search(marks))
         element = Element(tag, self.at)
-        if not dropped:
+        if tag not in DROPPED and not hidden:
             self.at.items.append(element)
+            if tag not in STORY:
+                if marks and COMMENTS.search(marks):
+                    element.mark = "comments"
+                elif tag == "form" or (marks and FURNITURE.search(marks)):
+                    element.mark = "furniture"
+                self.marked = self.marked or element.mark != ""
         if tag not in VOID:
             self.at = element
             if tag == "head":
@@ -125,6 +135,44 @@ class TreeBuilder(HTMLParser):
         self.at.items.append(data)
 
 
+def drop_marked(root: Element) -> None:
+    """Remove marked elements, but not those that the main text lies in.
+
+    A marked element stays when it holds an ``article`` or ``main`` element and the page
+    has none with text elsewhere. One that is no comment section also stays when it holds
+    most of the page's text outside links, unless such an element stands beside it.
+    """
+    order, stack, in_story = [], [(root, False, False)], set()
+    while stack:
+        element, inside, story = stack.pop()
+        inside, story = inside or element.mark != "", story or element.tag in STORY
+        order.append((element, inside))
+        if story:
+            in_story.add(id(element))
+        stack += [(x, inside, story) for x in element.items if isinstance(x, Element)]
+    plain, free = dict.fromkeys((id(e) for e, _ in order), 0), dict.fromkeys((id(e) for e, _ in order), 0)
+    stories, story_outside = set(), False
+    for element, inside in reversed(order):  # children before their parents
+        key, up = id(element), id(element.parent)
+        own = sum(len("".join(x.split())) for x in element.items if isinstance(x, str))
+        plain[key] = 0 if element.tag == "a" else plain[key] + own
+        free[key] = 0 if element.tag == "a" or inside else free[key] + own  # text outside marked elements
+        if element.tag in STORY:
+            stories.add(key)
+            story_outside = story_outside or free[key] > 0
+        if element.parent is not None:
+            plain[up] += plain[key]
+            free[up] += free[key]
+            if key in stories:
+                stories.add(up)
+    for element, _ in order:
+        key = id(element)
+        most = element.mark == "furniture" and 2 * plain[key] > plain[id(root)]
+        keep = most and key in in_story if story_outside else most or key in stories
+        if element.mark and not keep:
+            element.parent.items = [x for x in element.parent.items if x is not element]
+
+
 def measure(root: Element) -> list[Element]:
     """Fill in the counts and densities of the whole tree; returns its elements in page order."""
     order, stack = [], [root]
@@ -217,6 +265,8 @@ def page_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    if builder.marked:
+        drop_marked(builder.root)
     return "\n\n".join(blocks(main_element(builder.root)))
 
 
