@@ -4,15 +4,18 @@ Every run of key characters that stands near a sensitive word is a candidate.
 A zstandard compressor is primed with a dictionary of common identifiers and the
 text around the candidate; the bytes that the candidate adds to the compressed
 output measure how new it is. Identifiers and words are built from pieces the
-dictionary holds and cost few bytes, while random key material costs about one byte
-for each character and is reported.
+dictionary holds and cost few bytes, while key material costs as much as a random
+string of its length and alphabet and is reported.
 
 Null and empty texts have no spans. Texts are scanned whole, whatever their length.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
+from functools import lru_cache
 
 import pandas as pd
 import zstandard
@@ -71,13 +74,36 @@ def base_spans(text: str) -> list[Span]:
     return found + [(m.start(), "hex", m.end()) for m in HEX.finditer(text)]
 
 
+def added_bytes(candidate: str, known: str) -> int:
+    """Compressed bytes that ``candidate`` adds to a text that ends with ``known``."""
+    primed = zstandard.ZstdCompressionDict(known.encode("utf-8", "replace"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    packer = zstandard.ZstdCompressor(level=19, dict_data=primed, write_content_size=False, write_dict_id=False)
+    return len(packer.compress(candidate.encode())) - len(packer.compress(b""))
+
+
+def alphabet(candidate: str) -> str:
+    """The characters that a random string like ``candidate`` is drawn from."""
+    used = set(candidate.rstrip("="))
+    for digits in ("0123456789abcdef", "0123456789ABCDEF"):
+        if used <= set(digits) and not used <= set(string.digits):
+            return digits
+    sets = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
+    return "".join(chars for chars in sets if used & set(chars)) + "".join(sorted(used & set("+/_-")))
+
+
+@lru_cache(maxsize=10_000)
+def random_cost(length: int, chars: str, identifiers: str) -> float:
+    """Mean compressed bytes of random strings of this length and alphabet."""
+    rng = random.Random(length)
+    return sum(added_bytes("".join(rng.choices(chars or "=", k=length)), identifiers) for _ in range(3)) / 3
+
+
 def novelty(candidate: str, context: str, identifiers: str = IDENTIFIERS) -> float:
-    """Compressed bytes that ``candidate`` adds, per character, given its context and the identifiers."""
+    """Compressed bytes that ``candidate`` adds, given its context and the identifiers, as a share of a random string's."""
+    size = len(candidate)
+    sampled = min(size, 4096)  # from here on the cost grows in proportion to the length
     # The dictionary ends with the context, where matches are cheapest.
-    primed = zstandard.ZstdCompressionDict(f"{identifiers}\n{context}".encode("utf-8", "replace"),
-                                           dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    packer = zstandard.ZstdCompressor(level=19, dict_data=primed, write_content_size=False, write_dict_id=False)
-    return (len(packer.compress(candidate.encode())) - len(packer.compress(b""))) / len(candidate)
+    return added_bytes(candidate, f"{identifiers}\n{context}") / (random_cost(sampled, alphabet(candidate), identifiers) * size / sampled)
 
 
 def novel_spans(text: str, known: list[Span], min_novelty: float, context_chars: int) -> list[Span]:
