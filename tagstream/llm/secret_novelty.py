@@ -12,9 +12,12 @@ Null and empty texts have no spans. Texts are scanned whole, whatever their leng
 
 from __future__ import annotations
 
+import math
 import random
 import re
 import string
+from bisect import bisect_left, bisect_right
+from collections import Counter
 from functools import lru_cache
 
 import pandas as pd
@@ -32,15 +35,21 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
-# Words that announce a credential; a candidate must follow one within CONTEXT_BEFORE characters of its line.
+# Words that announce a credential; at most NEAR characters, line breaks included, lie between a candidate and one of them.
 SENSITIVE = ("password", "passwd", "secret", "token", "apikey", "api_key", "api-key", "api key", "private_key",
              "private key", "access_key", "access key", "credential", "bearer", "authorization", "client_id",
              "signature", "passphrase", "webhook")
 SENSITIVE_AT = re.compile("|".join(map(re.escape, SENSITIVE)), re.I | re.A)
-CONTEXT_BEFORE = 64
+NEAR = 64
 MIN_KEY = 16
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}" % MIN_KEY)
+# Signed tokens are several runs joined by dots.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}(?:\.[A-Za-z0-9+/_=-]{%d,})*" % (MIN_KEY, MIN_KEY))
 DIGIT = re.compile(r"[0-9]")
+# A key block up to its END line, or to its last whole line where that is missing; "\n" may be written out, as in JSON.
+KEY_BEGIN = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----")
+KEY_END = re.compile(r"-----(?:BEGIN|END) ")
+KEY_LINES = re.compile(r"(?:(?:\s|\\[rn])*[A-Za-z0-9+/=]{%d,}(?![^\s\\\"']))*" % MIN_KEY)
+LINE_BREAK = re.compile(r"\s|\\[rn]")
 
 # Frequent pieces of identifiers, file names and addresses in source code and configuration.
 IDENTIFIERS = (
@@ -62,6 +71,14 @@ IDENTIFIERS = (
     "0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 00000000 11111111 12345678 2020 2021 2022 2023 2024 2025"
 )
 
+# Words of other languages, for their letter pairs.
+FOREIGN_WORDS = (
+    "wahrscheinlichkeit rechnung berechtigung zwischen schlüssel geschichte gesellschaft wirtschaft verschlüsselung nachricht "
+    "durchführung sicherheit benutzer kennwort zugriff öffentlich entwicklung möglichkeit aujourd quelques développement "
+    "utilisateur authentifier connaissance beaucoup question chiffrement desarrollo contraseña usuario conocimiento "
+    "seguridad ejemplo siguiente izquierda trabajo mejor"
+)
+
 
 def base_spans(text: str) -> list[Span]:
     """Spans of the fixed patterns; matches that fail their length rule are dropped."""
@@ -106,20 +123,61 @@ def novelty(candidate: str, context: str, identifiers: str = IDENTIFIERS) -> flo
     return added_bytes(candidate, f"{identifiers}\n{context}") / (random_cost(sampled, alphabet(candidate), identifiers) * size / sampled)
 
 
+@lru_cache(maxsize=4)
+def pair_bits(identifiers: str) -> dict[str, float]:
+    """Bits that the second letter of each pair costs after the first, by the words known."""
+    words = re.findall("[a-z]+", f"{identifiers} {FOREIGN_WORDS}".replace(string.ascii_lowercase, "").lower())
+    pairs = Counter(a + b for word in words for a, b in zip(word, word[1:]))
+    firsts = Counter(a for word in words for a in word[:-1])
+    letters = string.ascii_lowercase
+    return {a + b: -math.log2((pairs[a + b] + 0.3) / (firsts[a] + 0.3 * 26)) for a in letters for b in letters}
+
+
+def made_of_words(candidate: str, identifiers: str = IDENTIFIERS) -> bool:
+    """Whether the letter pairs of known words encode a string of letters in fewer bits than chance.
+
+    Zstandard stores short strings as they are, so it cannot tell an unknown long word from random letters.
+    """
+    bits = pair_bits(identifiers)
+    costs = [bits[run[i:i + 2]] for run in re.findall("[a-z]+", candidate.lower()) for i in range(len(run) - 1)]
+    return sum(costs) <= math.log2(26) * len(costs)
+
+
+def key_blocks(text: str) -> list[tuple[int, int]]:
+    """Start and end of the body of each private key block."""
+    found = []
+    for begin in KEY_BEGIN.finditer(text) if "PRIVATE KEY" in text else ():
+        end = KEY_END.search(text, begin.end())
+        if end and end[0].endswith("END "):
+            stop = end.start()
+        else:
+            stop = KEY_LINES.match(text, begin.end()).end()
+        body = text[begin.end():stop]
+        lead = re.match(r"(?:\s|\\[rn])*", body).end()
+        tail = re.search(r"(?:\s|\\[rn])*\Z", body).start()
+        if tail - lead >= MIN_KEY:
+            found.append((begin.end() + lead, begin.end() + tail))
+    return found
+
+
 def novel_spans(text: str, known: list[Span], min_novelty: float, context_chars: int) -> list[Span]:
-    """Incompressible candidates in a sensitive context that no known span overlaps."""
-    found: dict[int, Span] = {}
-    for word in SENSITIVE_AT.finditer(text):
-        line_end = text.find("\n", word.end(), word.end() + CONTEXT_BEFORE)
-        stop = line_end if line_end >= 0 else word.end() + CONTEXT_BEFORE
-        for start in [m.start() for m in CANDIDATE.finditer(text, word.end(), stop + MIN_KEY)]:
-            key = CANDIDATE.match(text, start)  # the whole run, also where it goes on beyond the window
-            if start in found or not DIGIT.search(key[0]) or overlaps(start, key.end(), known):
-                continue
-            around = text[max(0, start - context_chars):start] + text[key.end():key.end() + context_chars]
-            if novelty(key[0], around) >= min_novelty:
-                found[start] = (start, "novel", key.end())
-    return list(found.values())
+    """Incompressible key blocks, and candidates in a sensitive context that no known span overlaps."""
+    words = [m.span() for m in SENSITIVE_AT.finditer(text)]
+    if not words:
+        return []
+    around = lambda start, end: text[max(0, start - context_chars):start] + text[end:end + context_chars]
+    is_key = lambda key, context: ((DIGIT.search(key) or not made_of_words(key)) and novelty(key, context) >= min_novelty)
+    found = [(start, "novel", end) for start, end in key_blocks(text)
+             if is_key(LINE_BREAK.sub("", text[start:end]), around(start, end))]
+    taken = known + found
+    starts, ends = [w[0] for w in words], [w[1] for w in words]
+    for m in CANDIDATE.finditer(text):
+        start, end = m.span()
+        before, after = bisect_right(ends, start) - 1, bisect_left(starts, end)
+        near = before >= 0 and start - ends[before] <= NEAR or after < len(starts) and starts[after] - end <= NEAR
+        if near and not overlaps(start, end, taken) and is_key(m[0], around(start, end)):
+            found.append((start, "novel", end))
+    return found
 
 
 def scan_secrets(text: Column, min_novelty: float = 0.9, context_chars: int = 512) -> Column:
