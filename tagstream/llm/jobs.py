@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagstream.llm.filter_audit import audit_filters
 from tagstream.llm.hash_ring import assign_shards
 from tagstream.llm.person_crf import find_personal_data
 from tagstream.llm.quality_bands import assess_quality
@@ -79,3 +80,8 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", extract_main_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five quality filters removes from every source, in all orders of the filters."""
+    return audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     "pages": "page_id BIGINT, url STRING, html STRING",
+    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT",
+    "labels": "doc_id BIGINT, quality INT, toxic INT",
 }
 
 # A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+WHITE = r"[\x20\x09-\x0D]+"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
