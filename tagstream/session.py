@@ -40,15 +40,45 @@ def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:
     return rows
 
 
+# Deletes the shuffle files behind a query as soon as it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def write_step(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back; the table replaces the shuffle files behind it."""
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
+    return df.sparkSession.read.parquet(path)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as a table below the checkpoint folder and read it back.
 
     Used for small intermediate results that several branches of a plan read,
     so the expensive work behind them runs once and survives executor loss.
     """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return write_step(df, new_work_dir(df.sparkSession, name))
+
+
+class WorkTables:
+    """The intermediate tables of one run, below the checkpoint folder, which can be emptied once nothing reads them."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.folder = new_work_dir(spark, name)
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        return write_step(df, f"{self.folder}/{name}")
+
+    def empty(self, *names: str) -> None:
+        """Replace tables of this run by empty ones, to give back their space."""
+        for name in names:
+            self.spark.range(0).write.mode("overwrite").parquet(f"{self.folder}/{name}")
 
 
 def spread(df: DataFrame) -> DataFrame:
