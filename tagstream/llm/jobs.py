@@ -13,6 +13,7 @@ from tagstream.llm.filter_audit import audit_filters
 from tagstream.llm.hash_ring import assign_shards
 from tagstream.llm.person_crf import find_personal_data
 from tagstream.llm.quality_bands import assess_quality
+from tagstream.llm.repeated_passages import remove_repeats
 from tagstream.llm.secret_novelty import scan_secrets
 from tagstream.llm.shingle_join import link_near_copies
 from tagstream.llm.source_mix import mix_sources
@@ -85,3 +86,9 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of five quality filters removes from every source, in all orders of the filters."""
     return audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is left without the passages of 200 bytes that occur more than once."""
+    left = remove_repeats(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
