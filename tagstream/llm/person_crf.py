@@ -267,7 +267,7 @@ class FeatureIds(dict):
         self.ids = ids
 
     def __missing__(self, token: str) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         self[token] = found = feature_id(self.ids, token)
         return found
@@ -317,7 +317,7 @@ def personal_spans(texts: list[str], field: ChainField, memory: FeatureIds) -> l
     return rows
 
 
-def _batches(texts: pd.Series, max_chars: int = 4_000_000):
+def _batches(texts: pd.Series, max_chars: int = 1_000_000):
     """Texts in groups of bounded total length, nulls as empty texts."""
     group, chars = [], 0
     for text in texts:

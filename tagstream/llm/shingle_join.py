@@ -7,7 +7,8 @@ How pairs are found:
   coordinate minima of two vectors are an upper bound of the overlap of their sets.
 * Two similar sets share a shingle among the first fifth of each, under any common order
   of shingles. Frequent shingles come last in that order, so few nodes meet at one.
-* Nodes that meet at a shingle are first compared with a few of them, the leaders, which
+* Shingles at which the same nodes meet count as one place.
+* Nodes that meet at a place are first compared with a few of them, the leaders, which
   joins most groups of near copies without comparing all their members.
 * What remains, nodes of different groups at one shingle, goes through an R-tree of count
   vectors: leaves hold nodes of like size, a leaf's corner bounds the overlap of all its
@@ -44,6 +45,7 @@ GROUPS = 256
 FULL = 255
 LEAF = 32
 BLOCK = 2048
+COUNTED_AT_ONCE = 2500
 # Candidate documents, 24 bytes each, are broadcast up to this number and shuffled beyond it.
 BROADCAST_ROWS = 1_000_000
 
@@ -55,7 +57,7 @@ class WordHashes(dict):
     """64-bit hash of a word, computed at first sight; emptied when it grows large."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 400_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = found = xxhash.xxh3_64_intdigest(word)
         return found
@@ -94,10 +96,9 @@ def frequent_shingles(docs: DataFrame, text: str, share: float) -> np.ndarray:
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        for batch in batches:
-            sets = [shingle_set(t, hashes) for t in batch["text"]]
-            keys, counts = np.unique(np.concatenate(sets), return_counts=True)
-            often = counts >= max(4, share * len(sets))
+        for texts in (batch["text"].iloc[i:i + COUNTED_AT_ONCE] for batch in batches for i in range(0, len(batch), COUNTED_AT_ONCE)):
+            keys, counts = np.unique(np.concatenate([shingle_set(t, hashes) for t in texts]), return_counts=True)
+            often = counts >= max(4, share * len(texts))
             yield pd.DataFrame({"key": keys[often].view(np.int64), "n": counts[often]})
 
     found = docs.select(F.col(text).alias("text")).mapInPandas(count, "key long, n long")
@@ -185,8 +186,22 @@ def tree_join(sizes: np.ndarray, counts: np.ndarray, groups: np.ndarray, sides:
     return np.concatenate([none, *found_a]), np.concatenate([none, *found_b])
 
 
-def place_pairs(rows: pd.DataFrame) -> pd.DataFrame:
-    """Pairs (a, b) of nodes from whole places; ``rows`` are sorted by place."""
+def closest_pairs(place: np.ndarray, group: np.ndarray, size: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Of the ``pairs`` between two groups at one place, the one with the highest bound for its sizes."""
+    a, b = pairs.T
+    likeness = np.concatenate([overlap_bound(counts[i], counts[j]) / (size[i] + size[j])
+                               for i, j in zip(np.array_split(a, len(a) // 50_000 + 1), np.array_split(b, len(a) // 50_000 + 1))])
+    low, high = np.minimum(group[a], group[b]), np.maximum(group[a], group[b])
+    order = np.lexsort((-likeness, high, low, place[a]))
+    of = np.stack([place[a], low, high], 1)[order]
+    return pairs[order[np.append(True, (of[1:] != of[:-1]).any(1))[:len(order)]]]
+
+
+def place_pairs(rows: pd.DataFrame, closest: bool) -> pd.DataFrame:
+    """Pairs (a, b) of nodes from whole places; ``rows`` are sorted by place.
+
+    With ``closest`` set, two groups at a place give one pair only.
+    """
     place, node, size = rows["place"].to_numpy(), rows["node"].to_numpy(), rows["n"].to_numpy(np.int64)
     group, side = rows["root"].to_numpy(), rows["side"].to_numpy(bool)
     counts = np.frombuffer(b"".join(rows["counts"]), np.uint8).reshape(len(rows), GROUPS)
@@ -201,26 +216,29 @@ def place_pairs(rows: pd.DataFrame) -> pd.DataFrame:
             break
         a = a[group[a] != group[a + d]]
         a = a[can_reach(overlap_bound(counts[a], counts[a + d]), size[a], size[a + d])]
-        found.append(np.stack([node[a], node[a + d]], 1))
+        found.append(np.stack([a, a + d], 1))
     for start, length in zip(starts[lengths > LEAF], lengths[lengths > LEAF]):
         here = slice(start, start + length)
         a, b = tree_join(size[here], counts[here], group[here], side[here])
-        found.append(np.stack([node[start + a], node[start + b]], 1))
-    pairs = np.unique(np.sort(np.concatenate([np.zeros((0, 2), np.int64), *found]), 1), axis=0)
+        found.append(np.stack([start + a, start + b], 1))
+    pairs = np.concatenate([np.zeros((0, 2), np.int64), *found])
+    if closest and len(pairs):
+        pairs = closest_pairs(place, group, size, counts, pairs)
+    pairs = np.unique(np.sort(node[pairs], 1), axis=0)
     return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
-def join_places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def join_places(batches: Iterator[pd.DataFrame], closest: bool) -> Iterator[pd.DataFrame]:
     """Pairs from batches sorted by ``place``; the last place of a batch waits for the next batch."""
     waiting = None
     for batch in batches:
         rows = batch if waiting is None else pd.concat([waiting, batch], ignore_index=True)
         last = int(np.searchsorted(rows["place"].to_numpy(), rows["place"].iloc[-1]))
         if last:
-            yield place_pairs(rows.iloc[:last])
+            yield place_pairs(rows.iloc[:last], closest)
         waiting = rows.iloc[last:]
     if waiting is not None:
-        yield place_pairs(waiting)
+        yield place_pairs(waiting, closest)
 
 
 # ---------------------------------------------------------------- the join
@@ -263,6 +281,31 @@ def within_bound(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
             .where(possible("n_a", "n_b", "counts_a", "counts_b")).select("a", "b"))
 
 
+def distinct_places(met: DataFrame) -> DataFrame:
+    """``met`` (key, node) without the keys at which just the same nodes meet as at another key.
+
+    Near copies share most of their shingles, so few keys remain. Sets of nodes are told apart by two
+    sums of hashes, which are taken where the rows are, before the shuffle.
+    """
+    wide = lambda seed: F.sum(F.xxhash64(F.lit(seed), "node").cast("decimal(20,0)"))
+    members = met.groupBy("key").agg(wide(0).alias("x"), wide(1).alias("y"))
+    return met.join(members.groupBy("x", "y").agg(F.min("key").alias("key")).select("key"), "key", "left_semi")
+
+
+def pairs_between_groups(met: DataFrame, nodes: DataFrame, roots: DataFrame, closest: bool) -> DataFrame:
+    """Pairs (a, b) of nodes of different groups that meet at a place and may reach the threshold; pairs may repeat."""
+    grouped = met.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    open_keys = (grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n_nodes"))
+                 .where("low < high").select("key", F.ceil(F.col("n_nodes") / BLOCK).cast("int").alias("blocks")))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    spots = (grouped.join(open_keys, "key").withColumn("own", own)
+             .select("key", "node", "root", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+             .select("node", "root", (F.col("own") > F.col("other")).alias("side"),
+                     F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("place")))
+    spots = spots.join(nodes.select("node", "n", "counts"), "node").select("place", "node", "root", "side", "n", "counts")
+    return spots.repartition("place").sortWithinPartitions("place").mapInPandas(lambda rows: join_places(rows, closest), "a long, b long")
+
+
 def link_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", frequent_share: float = 0.0005,
                      leader_rounds: int = 4) -> DataFrame:
     """One row per document: doc_id, n_shingles, and component_id, the smallest id reachable by links."""
@@ -277,7 +320,7 @@ def link_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     at_key = Window.partitionBy("key")
     met = (nodes.select("node", F.explode("first_keys").alias("key"))
            .withColumn("n_nodes", F.count(F.lit(1)).over(at_key)).where("n_nodes > 1"))
-    met = materialize(met, "shared_shingles")
+    met = materialize(distinct_places(materialize(met.select("key", "node"), "shared_shingles")), "meeting_places")
     nodes = materialize(nodes.drop("first_keys").join(met.select("node").distinct(), "node"), "candidate_nodes")
 
     # Leaders: at each shingle, the node with the smallest hash; another hash in every round.
@@ -291,21 +334,12 @@ def link_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     links = materialize(verified(links, nodes, docs, text, doc_id), "leader_links")
     roots = materialize(connected_components(links), "leader_groups")
 
-    # Shingles where nodes of different groups still meet.
-    grouped = (met.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root")))
-    open_keys = (grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n_nodes"))
-                 .where("low < high").select("key", F.ceil(F.col("n_nodes") / BLOCK).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    spots = (grouped.join(open_keys, "key").withColumn("own", own)
-             .select("key", "node", "root", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-             .select("node", "root", (F.col("own") > F.col("other")).alias("side"),
-                     F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("place")))
-    spots = spots.join(nodes.select("node", "n", "counts"), "node")
-    pairs = (spots.repartition("place").sortWithinPartitions("place")
-             .select("place", "node", "root", "side", "n", "counts").mapInPandas(join_places, "a long, b long").distinct())
-    pairs = materialize(within_bound(materialize(pairs, "candidate_pairs"), nodes), "possible_pairs")
-    more = verified(pairs, nodes, docs, text, doc_id)
-    roots = connected_components(links.union(more))
+    # The closest pairs between groups join most of those that belong together; then all pairs that are left are compared.
+    for closest in (True, False):
+        pairs = materialize(pairs_between_groups(met, nodes, roots, closest), "candidate_pairs")
+        pairs = materialize(within_bound(pairs.distinct(), nodes), "possible_pairs")
+        links = materialize(links.union(verified(pairs, nodes, docs, text, doc_id)), "links")
+        roots = materialize(connected_components(links), "groups")
 
     # Back to documents: every copy of a node's set belongs to the node's group.
     members = (rows.where("n > 0").select("doc_id", "n", "set_key").join(sets, "set_key")
