@@ -158,3 +158,18 @@ def lexicon_candidates(df: DataFrame, lexicon: DataFrame, text: str = "line") ->
     return (words.where("word <> ''").groupBy("word")
             .agg(lines(1).alias("positive_lines"), lines(-1).alias("negative_lines"), lines(0).alias("neutral_lines"))
             .where("positive_lines + negative_lines > 0").join(lexicon.select("word"), "word", "left_anti"))
+
+
+def score_lines_by_join(lines: DataFrame, tags: DataFrame, lexicon: DataFrame, text: str = "line") -> DataFrame:
+    """topic and polarity of every row that has a topic, for a taxonomy (tag, topic) and a word table of any size.
+
+    Two aggregations follow each other, so on a stream this runs inside a batch.
+    """
+    rows = lines.select(F.monotonically_increasing_id().alias("_row"), scoring_tokens(text).alias("_tokens"))
+    words = rows.select("_row", F.posexplode("_tokens").alias("_at", "word"))
+    marked = (words.join(tags.select(F.col("tag").alias("_tag"), "topic"), F.lower("word") == F.col("_tag"), "left")
+              .join(lexicon.select("word", "pos_weight", "neg_weight"), "word", "left"))
+    weight = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    return (marked.groupBy("_row").agg(F.min_by("topic", F.when(F.col("topic").isNotNull(), F.col("_at"))).alias("topic"),
+                                       weight("pos_weight").alias("_pos"), weight("neg_weight").alias("_neg"))
+            .where("topic is not null").select("topic", polarity("_pos", "_neg").alias("polarity")))

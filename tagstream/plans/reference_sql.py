@@ -355,3 +355,25 @@ SELECT file_name, line_no, issue FROM i WHERE issue IS NOT NULL"""
 
 TIMELINE_ROUNDTRIP_SQL = f"""WITH t AS ({TOPIC_TIMELINE_HOURLY_SQL})
 SELECT CAST(epoch(tick) - epoch(min(tick) OVER ()) AS BIGINT) AS elapsed_s, topic, coalesce(avg_sentiment, 0.0) AS value FROM t"""
+
+
+# ---------------------------------------------------------------- live jobs
+
+# A carriage return ends a line that arrives as plain text.
+PIECES = "relay AS (SELECT unnest(string_split(line, chr(13))) AS line FROM relay_lines)"
+
+HASHTAG_LIVE_SQL = f"WITH {PIECES},\n{_counts('track')}"
+
+TOPIC_LIVE_SQL = f"""WITH {PIECES}, src AS (SELECT row_number() OVER () AS id, NULL AS received_at, line AS txt FROM relay),
+{_scoring("src")}
+{_sentiment()}"""
+
+FEED_LIVE_SQL = f"""WITH {FEED_LINES}, {_watchlist('track').replace('watch AS', 'track AS')},
+kept AS (SELECT DISTINCT delivery_id FROM posts, unnest(regexp_split_to_array(lower(text), '[^{WORD}#]')) t(piece)
+         WHERE lang = 'en' AND piece IN (SELECT term FROM track)),
+src AS (SELECT row_number() OVER () AS id, received_at, line AS txt FROM feed_lines WHERE delivery_id IN (SELECT delivery_id FROM kept)),
+{_scoring("src").replace("FROM lexicon_entries", "FROM large_lexicon")},
+hashtags AS ({_counts('default', 'src', 'txt').replace('watch AS', 'WITH watch AS', 1)}),
+topics_seen AS ({_sentiment()})
+SELECT 'hashtag' AS board, hashtag AS name, hashtag_count AS n, NULL AS sentiment_sum, NULL AS avg_sentiment FROM hashtags
+UNION ALL SELECT 'topic', topic, line_count, sentiment_sum, avg_sentiment FROM topics_seen"""

@@ -8,22 +8,23 @@ input is processed.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tagstream.functions.text import space_tokens
 from tagstream.operators import sentiment as se
 from tagstream.operators import trends as tr
 from tagstream.plans import inputs
 from tagstream.plans.feed import feed_ingest
-from tagstream.session import new_work_dir
+from tagstream.session import new_work_dir, spread
 from tagstream.sources.config import normalise_watchlist
-from tagstream.sources.feed import frame_lines, language_filter, parse_posts, rejected_posts
+from tagstream.sources.feed import frame_lines, language_filter, parse_posts, rejected_posts, track_filter
 from tagstream.sources.tables import stream_table, table_path
 from tagstream.streaming import sinks
-from tagstream.streaming.runner import DEFAULT_EVERY, drain, run_stream
+from tagstream.streaming.runner import DEFAULT_EVERY, drain, run_stream, with_heartbeat
 
 COUNTS = "hashtag STRING, hashtag_count BIGINT"
 TOPICS = "topic STRING, sentiment_sum BIGINT, line_count BIGINT, avg_sentiment DOUBLE"
@@ -32,6 +33,9 @@ REJECTS = "delivery_id BIGINT, received_at TIMESTAMP, raw STRING, reason STRING"
 LINES = "delivery_id BIGINT, line_no INT, received_at TIMESTAMP, line STRING"
 POSTS = "delivery_id BIGINT, received_at TIMESTAMP, author_id BIGINT, post_id BIGINT, lang STRING, text STRING"
 
+# State partitions of the live jobs: their totals have a row per watched term or topic, and a batch has 2 seconds.
+LIVE_PARTITIONS = 8
+
 
 def relay_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return stream_table(spark, table_path(data_dir, "relay_lines"), "relay_lines", max_files_per_trigger)
@@ -220,44 +224,89 @@ def topic_sentiment_job(spark: SparkSession, data_dir: str, work: str | None = N
                             sinks.batch_tables_sink(f"{work}/quarantine", lambda b: {"rejects": b}),
                             f"{work}/checkpoint-quarantine", output_mode="append")
     agg = topic_sentiment_stream(_english_line_stream(spark, data_dir), taxonomy, inputs.lexicon(spark, data_dir))
-    main = run_stream(agg, topic_snapshot_sink(snap, timeline), f"{work}/checkpoint")
+    main = run_stream(agg, sinks.together(sinks.snapshot_sink(snap), timeline), f"{work}/checkpoint")
     drain(quarantine, main)
     return snap.read(spark)
 
 
-def start_hashtag_counts(lines: DataFrame, watchlist, work: str, publish: Callable[[dict], None] | None = None) -> StreamingQuery:
+def start_hashtag_counts(lines: DataFrame, watchlist, work: str, publish: Callable[[dict], None] | None = None,
+                         clock: sinks.Clock = sinks.utc_now) -> StreamingQuery:
     """Run the hashtag job live over a stream with a text column ``line``, until the returned query is stopped.
 
-    ``watchlist`` holds the terms chosen at launch. Totals, the published
-    snapshot and the chart payload live in ``work``; starting again with the same folder continues them.
+    ``watchlist`` holds the terms chosen at launch. Every batch prints the counts and replaces the published
+    snapshot and the chart payload in ``work``; starting again with the same folder continues the totals.
     """
     counts = hashtag_count_stream(lines, normalise_watchlist(watchlist))
-    sink = sinks.snapshot_sink(sinks.PublishedTable(f"{work}/snapshot", COUNTS), publish=publish,
-                               payload_table=sinks.PublishedTable(f"{work}/payload", PAYLOAD))
-    return run_stream(counts, sink, f"{work}/checkpoint")
+    publishing = sinks.snapshot_sink(sinks.PublishedTable(f"{work}/snapshot", COUNTS), publish=publish,
+                                     payload_table=sinks.PublishedTable(f"{work}/payload", PAYLOAD))
+    return run_stream(counts, sinks.together(sinks.console_sink(clock), publishing), f"{work}/checkpoint", state_partitions=LIVE_PARTITIONS)
 
 
 def start_topic_sentiment(lines: DataFrame, taxonomy, lexicon, work: str, clock: sinks.Clock = sinks.utc_now) -> StreamingQuery:
     """Run the topic-sentiment job live over a stream with a text column ``line``, until the returned query is stopped.
 
-    Totals, the published snapshot and the timeline file live in ``work``; starting
-    again with the same folder continues the totals and begins a new run of the timeline.
+    Totals, the published snapshot and the timeline file live in ``work``. The timeline has a line for every
+    2-second tick while the job runs, idle ones included. Starting again with the same folder continues the
+    totals and begins a new run of the timeline.
+    """
+    timeline = sinks.gapless_timeline_sink(f"{work}/timeline", taxonomy.topics, f"{clock():%Y%m%dT%H%M%S}", clock)
+    sink = sinks.together(sinks.snapshot_sink(sinks.PublishedTable(f"{work}/snapshot", TOPICS), label="topic", value="line_count"), timeline)
+    return run_stream(topic_sentiment_stream(with_heartbeat(lines.select("line")), taxonomy, lexicon), sink, f"{work}/checkpoint",
+                      state_partitions=LIVE_PARTITIONS)
+
+
+# One row per board (hashtag or topic) and name.
+BOARDS = "board STRING, name STRING, n BIGINT, sentiment_sum BIGINT"
+
+
+def board_sums(lines: DataFrame, watch: DataFrame, tags: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """What a batch of lines adds to the two boards; the watchlist (term), taxonomy and word table may have any size."""
+    tokens = lines.select(F.explode(space_tokens("line")).alias("token")).select(F.lower("token").alias("name"))
+    counts = (tokens.join(watch.select(F.col("term").alias("name")), "name").groupBy("name")
+              .agg(F.count(F.lit(1)).alias("n"), F.lit(None).cast("long").alias("sentiment_sum")))
+    scored = se.score_lines_by_join(lines, tags, lexicon).groupBy(F.col("topic").alias("name")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("polarity").cast("long").alias("sentiment_sum"))
+    return counts.select(F.lit("hashtag").alias("board"), "*").unionByName(scored.select(F.lit("topic").alias("board"), "*"))
+
+
+def hashtag_board(totals: DataFrame) -> DataFrame:
+    return totals.where("board = 'hashtag'").select(F.col("name").alias("hashtag"), F.col("n").alias("hashtag_count"))
+
+
+def topic_board(totals: DataFrame) -> DataFrame:
+    return se.with_mean(totals.where("board = 'topic'").select(F.col("name").alias("topic"), "sentiment_sum", F.col("n").alias("line_count")))
+
+
+def start_feed(feed: DataFrame, watch: DataFrame, taxonomy: DataFrame, topics: Sequence[str], lexicon: DataFrame, track: Sequence[str],
+               work: str, publish: Callable[[dict], None] | None = None, clock: sinks.Clock = sinks.utc_now) -> StreamingQuery:
+    """Run both jobs live from the raw feed, until the returned query is stopped.
+
+    Each batch of payloads is parsed once. Bad ones go to the quarantine table with their reason; English posts that mention a
+    term of ``track`` are cut into lines, which count for the hashtags of ``watch`` and the topics of ``taxonomy``. Every
+    batch prints the hashtag counts and replaces the totals, the chart payload and the quarantined rows of its own; the
+    timeline gets a line for every 2-second tick. Word lists are joined, so they may have any size. Starting again with the
+    same ``work`` folder continues the totals.
     """
-    sink = topic_snapshot_sink(sinks.PublishedTable(f"{work}/snapshot", TOPICS),
-                               sinks.timeline_row_sink(f"{work}/timeline", taxonomy.topics, f"{clock():%Y%m%dT%H%M%S}", clock))
-    return run_stream(topic_sentiment_stream(lines, taxonomy, lexicon), sink, f"{work}/checkpoint")
-
-
-def topic_snapshot_sink(table: sinks.PublishedTable, timeline: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Publish each snapshot and append its timeline line, computing the snapshot once."""
-    def both(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        try:
-            sinks.snapshot_sink(table)(df, batch_id)
-            timeline(df, batch_id)
-        finally:
-            df.unpersist()
-    return both
+    quarantine = sinks.batch_tables_sink(f"{work}/quarantine", lambda payloads: {"rejects": rejected_posts(payloads)})
+
+    def sums(payloads: DataFrame) -> DataFrame:
+        posts = track_filter(language_filter(parse_posts(payloads), ["en"]), track)
+        return board_sums(spread(frame_lines(posts, keep=())), watch, taxonomy, lexicon)
+
+    payload = sinks.PublishedTable(f"{work}/payload", PAYLOAD)
+    snapshot = sinks.snapshot_sink(sinks.PublishedTable(f"{work}/hashtags", COUNTS), publish=publish, payload_table=payload)
+    hashtags = sinks.together(sinks.console_sink(clock), snapshot)
+    timeline = sinks.gapless_timeline_sink(f"{work}/timeline", topics, f"{clock():%Y%m%dT%H%M%S}", clock)
+    totals = sinks.totals_sink(sinks.PublishedTable(f"{work}/totals", BOARDS), sums, ("board", "name"), then=(
+        lambda df, batch_id: hashtags(hashtag_board(df), batch_id), lambda df, batch_id: timeline(topic_board(df), batch_id)))
+    both = sinks.together(quarantine, totals)
+    return run_stream(with_heartbeat(feed), lambda df, batch_id: both(df.where("not is_beat").drop("is_beat"), batch_id),
+                      f"{work}/checkpoint", output_mode="append")
+
+
+def live_totals(spark: SparkSession, work: str) -> DataFrame:
+    """The latest totals of ``start_feed``: board, name, n, sentiment_sum and avg_sentiment."""
+    return se.with_mean(sinks.PublishedTable(f"{work}/totals", BOARDS).read(spark), n="n")
 
 
 def hashtag_count_session(spark: SparkSession, source: str, watchlist, work: str,

@@ -163,6 +163,70 @@ def timeline_row_sink(folder: str, topics: Sequence[str], run_id: str, clock: Cl
     return _guard(write, on_error)
 
 
+def check_topic_names(topics: Sequence[str]) -> None:
+    """Timeline files have no quoting, so a topic name with a comma or line break could not be read back."""
+    for name in topics:
+        if any(ch in name for ch in ",\r\n"):
+            raise ValueError(f"topic name {name!r} holds a comma or line break, which a timeline file cannot hold")
+
+
+def gapless_timeline_sink(folder: str, topics: Sequence[str], run_id: str, clock: Clock = utc_now, every_s: int = 2,
+                          on_error: str = "raise") -> Callable[[DataFrame, int], None]:
+    """Keep a timeline file with one ``HH:MM:SS,<mean per topic>`` line for every tick while the job runs.
+
+    A batch writes the tick at which it runs and those that passed since the batch before,
+    which repeat the earlier means. The first batch of a run also writes the header. Several
+    batches in one tick give one line. A repeated batch replaces its lines.
+    """
+    check_topic_names(topics)
+    cells = F.concat_ws(",", *[F.coalesce(F.max(F.when(F.col("topic") == t, F.col("avg_sentiment"))).cast("string"), F.lit("")) for t in topics])
+    done = {"batch": None, "before": None, "after": None}  # (tick, cells) before and after the last batch
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        before = done["before"] if done["batch"] == batch_id else done["after"]
+        tick, now = int(clock().timestamp()) // every_s * every_s, df.agg(cells).first()[0]
+        missed = [] if before is None else [(t, before[1]) for t in range(before[0] + every_s, tick, every_s)]
+        rows = missed + ([(tick, now)] if before is None or tick > before[0] else [])
+        lines = [f"{datetime.fromtimestamp(t, timezone.utc):%H:%M:%S},{values}" for t, values in rows]
+        if before is None:
+            lines.insert(0, ",".join(["Time", *topics]))
+        if lines:
+            (df.sparkSession.createDataFrame([("\n".join(lines),)], "value string").coalesce(1)
+             .write.mode("overwrite").text(f"{folder}/run={run_id}/batch={batch_id:012d}"))
+        done.update(batch=batch_id, before=before, after=(max(tick, before[0]) if before else tick, now))
+    return _guard(write, on_error)
+
+
+def together(*parts: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Several sinks for one stream; each batch is computed once."""
+    def write(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
+        try:
+            for part in parts:
+                part(df, batch_id)
+        finally:
+            df.unpersist()
+    return write
+
+
+def totals_sink(table: PublishedTable, added: Callable[[DataFrame], DataFrame], keys: Sequence[str],
+                then: Sequence[Callable[[DataFrame, int], None]] = (), on_error: str = "raise") -> Callable[[DataFrame, int], None]:
+    """All-time totals of sums that a plain streaming aggregation cannot hold, such as those behind a join with a large table.
+
+    ``added`` gives a batch's own sums by ``keys``. They are added to the latest version of ``table`` before this
+    batch, so a repeated batch gives the same totals. The sinks in ``then`` get the new totals.
+    """
+    def add(df: DataFrame, batch_id: int) -> None:
+        spark, sums = df.sparkSession, added(df)
+        if table.exists(spark):
+            sums = sums.unionByName(table.read(spark, before=batch_id))
+        total = [F.sum(c).cast("long").alias(c) for c in sums.columns if c not in keys]
+        table.write(sums.groupBy(*keys).agg(*total), batch_id)
+        for sink in then:
+            sink(table.read(spark), batch_id)
+    return _guard(add, on_error)
+
+
 def upsert_sink(table: PublishedTable, key: str, on_error: str = "raise") -> Callable[[DataFrame, int], None]:
     """Merge each batch's changed rows (update mode) into a keyed table.
 
