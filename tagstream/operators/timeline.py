@@ -91,23 +91,36 @@ def topic_timeline(scored: DataFrame, topics: DataFrame, every_s: int, tick: Col
 
 def wide_timeline(timeline: DataFrame, topic_order: DataFrame, value: str = "avg_sentiment") -> DataFrame:
     """One row per tick with the topic names and their values in taxonomy order."""
-    t = timeline.join(F.broadcast(topic_order.select("topic", "topic_pos")), "topic")
+    t = timeline.join(topic_order.select("topic", "topic_pos"), "topic")
     packed = t.groupBy("tick").agg(F.array_sort(F.collect_list(F.struct("topic_pos", "topic", F.col(value).alias("v")))).alias("p"))
     return packed.select("tick", F.transform("p", lambda s: s["topic"]).alias("topics"),
                          F.transform("p", lambda s: s["v"]).alias("avg_values"))
 
 
+def check_topic_names(topics: Sequence[str]) -> None:
+    """Timeline files have no quoting, so a topic name with a comma or line break could not be read back."""
+    for name in topics:
+        if any(ch in name for ch in ",\r\n"):
+            raise ValueError(f"topic name {name!r} holds a comma or line break, which a timeline file cannot hold")
+
+
+def timeline_line(time_of_day: Column, values: Column) -> Column:
+    """A data line of a timeline file; null values are empty cells."""
+    return F.concat_ws(",", time_of_day, F.transform(values, lambda v: F.coalesce(v.cast("string"), F.lit(""))))
+
+
 def write_timeline_csv(wide: DataFrame, topics: Sequence[str], folder: str) -> str:
-    """Write the wide timeline as one CSV file: ``Time`` and topic names, then HH:MM:SS rows.
+    """Write the wide timeline as CSV lines: ``Time`` and topic names, then HH:MM:SS rows.
 
-    The folder is overwritten as a whole, so a retried write leaves one header and
-    no duplicate rows. Null means are written as empty cells. The timeline has one
-    row per tick, so one file (one task) holds it.
+    The lines go into parts by ranges of time, which follow each other in the order of their names, so no task
+    holds the whole timeline. The folder is overwritten as a whole: a retried write leaves one header and
+    no duplicate rows. Names are written exactly as they are.
     """
-    cols = [F.get("avg_values", i).alias(name) for i, name in enumerate(topics)]
-    out = wide.select("tick", utc_time_of_day(F.col("tick")).alias("Time"), *cols)
-    (out.repartition(1).sortWithinPartitions("tick").drop("tick")
-     .write.mode("overwrite").option("header", True).option("nullValue", "").csv(folder))
+    check_topic_names(topics)
+    lines = wide.select("tick", timeline_line(utc_time_of_day(F.col("tick")), F.col("avg_values")).alias("value"))
+    header = wide.sparkSession.createDataFrame([(None, ",".join(["Time", *topics]))], lines.schema)
+    (header.union(lines).repartitionByRange(F.col("tick").asc_nulls_first()).sortWithinPartitions(F.col("tick").asc_nulls_first())
+     .select("value").write.mode("overwrite").text(folder))
     return folder
 
 
@@ -183,3 +196,96 @@ def timeline_issues(lines: DataFrame) -> DataFrame:
              .when(~F.get("cells", 0).rlike(HMS), F.lit("bad_time"))
              .when(bad_value, F.lit("bad_value")))
     return x.select("file_name", "line_no", issue.alias("issue")).where(F.col("issue").isNotNull())
+
+
+# ---------------------------------------------------------------- gapless histories of live runs
+
+def _from_chunk_edges(df: DataFrame, run: Sequence[str], value: Column, out: str, before: bool) -> DataFrame:
+    """Column ``out``: the last non-null ``value`` up to each row of its run, or else (``before`` unset) the next row's value.
+
+    Rows are ordered by ``line_no`` and cut into chunks, so a long run is spread over tasks; only one value
+    for each chunk passes from chunk to chunk.
+    """
+    inside = Window.partitionBy(*run, "_chunk").orderBy("line_no")
+    chunks = Window.partitionBy(*run).orderBy("_chunk")
+    if before:
+        df = df.withColumn("_in", F.last(value, ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+        edge = df.groupBy(*run, "_chunk").agg(F.max_by("_in", "line_no").alias("_e"))
+        edge = edge.withColumn("_edge", F.last("_e", ignorenulls=True).over(chunks.rowsBetween(Window.unboundedPreceding, -1)))
+    else:
+        df = df.withColumn("_in", F.lead(value).over(inside))
+        edge = df.groupBy(*run, "_chunk").agg(F.min_by(value, "line_no").alias("_e"))
+        edge = edge.withColumn("_edge", F.lead("_e").over(chunks))
+    return df.join(edge.drop("_e"), [*run, "_chunk"]).withColumn(out, F.coalesce("_in", "_edge")).drop("_in", "_edge")
+
+
+def fill_idle_ticks(lines: DataFrame, every_s: int = 2, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """The lines of live runs as a gapless history: one row per run, tick and topic with the last numeric value up to it.
+
+    Every header starts a run; runs without a valid time are not counted. Between two rows a tick
+    follows every ``every_s`` seconds; nothing is added after a run's last row. Rows with one time share a tick.
+    """
+    chunk = F.floor(F.col("line_no") / chunk_lines).cast("long")
+    # Runs: headers up to each line, counted by chunk and within it.
+    marks = lines.select("file_name", "line_no", (F.get(F.split("line", ","), 0) == "Time").cast("long").alias("_head"), chunk.alias("_chunk"))
+    heads = marks.groupBy("file_name", "_chunk").agg(F.sum("_head").alias("_n")).withColumn(
+        "_earlier", F.coalesce(F.sum("_n").over(Window.partitionBy("file_name").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    in_chunk = Window.partitionBy("file_name", "_chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    runs = (marks.withColumn("_seen", F.sum("_head").over(in_chunk)).join(heads, ["file_name", "_chunk"])
+            .select("file_name", "line_no", (F.col("_earlier") + F.col("_seen")).alias("_run")))
+    rows = timeline_data_rows(lines).where(F.get("cells", 0).rlike(HMS)).join(runs, ["file_name", "line_no"])
+    numbers = rows.select("file_name", "_run").distinct().withColumn(
+        "run_no", F.row_number().over(Window.partitionBy("file_name").orderBy("_run")))
+
+    run = F.struct("file_name", "_run")
+    times = _with_elapsed(rows.select(run.alias("file_name"), "line_no", F.get("cells", 0).alias("time_of_day")), chunk_lines)
+    times = times.select("file_name.*", "line_no", "elapsed_s", seconds_of_day(F.col("time_of_day")).alias("_second"), chunk.alias("_chunk"))
+    times = _from_chunk_edges(times, ["file_name", "_run"], F.col("elapsed_s"), "_next", before=False)
+
+    topics = F.slice("header", 2, F.greatest(F.size("header") - 1, F.lit(0)))
+    cells = rows.select("file_name", "_run", "line_no", chunk.alias("_chunk"), "cells", F.posexplode(topics).alias("_p", "topic"))
+    cells = cells.select("file_name", "_run", "line_no", "_chunk", (F.col("_p") + 1).cast("int").alias("topic_pos"), "topic",
+                         _decimal_value(F.get("cells", F.col("_p") + 1)).alias("cell"))
+    cells = _from_chunk_edges(cells, ["file_name", "_run", "topic_pos"], F.col("cell"), "value", before=True)
+
+    # A row stands for its own tick and those up to the next row; of rows with one time only the last does.
+    last = F.coalesce(F.col("_next") - 1, F.col("elapsed_s"))
+    ticks = times.where(last >= F.col("elapsed_s")).select(
+        "file_name", "_run", "line_no", "elapsed_s", "_second", F.explode(F.sequence("elapsed_s", last, F.lit(every_s).cast("long"))).alias("_tick"))
+    second = F.pmod(F.col("_second") + F.col("_tick") - F.col("elapsed_s"), F.lit(DAY))
+    return (ticks.join(cells, ["file_name", "_run", "line_no"]).join(numbers, ["file_name", "_run"])
+            .select("file_name", "run_no", F.col("_tick").alias("elapsed_s"), utc_time_of_day(F.timestamp_seconds(second)).alias("time_of_day"),
+                    "topic_pos", "topic", "value"))
+
+
+def write_filled_timelines(filled: DataFrame, folder: str) -> str:
+    """Write the gapless histories as timeline files: a folder per file name, a header per run and one line per tick.
+
+    Lines are dealt to parts by file, run and time, and stand in order within and across the parts.
+    """
+    ticks = filled.groupBy("file_name", "run_no", "elapsed_s", "time_of_day").agg(
+        F.array_sort(F.collect_list(F.struct("topic_pos", "topic", "value"))).alias("cells"))
+    line = timeline_line(F.col("time_of_day"), F.transform("cells", lambda c: c["value"]))
+    header = F.concat_ws(",", F.lit("Time"), F.transform("cells", lambda c: c["topic"]))
+    value = F.when(F.col("elapsed_s") == 0, F.concat(header, F.lit("\n"), line)).otherwise(line)
+    (ticks.select(F.col("file_name").alias("file"), "run_no", "elapsed_s", value.alias("value")).repartitionByRange("file", "run_no", "elapsed_s")
+     .sortWithinPartitions("file", "run_no", "elapsed_s").select("file", "value").write.mode("overwrite").partitionBy("file").text(folder))
+    return folder
+
+
+def chart_points(timeline: DataFrame, width: int = 640, every_s: int = 2, key: str = "topic", value: str = "avg_sentiment") -> DataFrame:
+    """The few rows per key that draw the same line on a chart ``width`` pixels wide.
+
+    Each pixel column keeps the first, last, lowest and highest value of a key; of equal values the earliest. The time range is that
+    of all ticks, those without a value included.
+    """
+    t = F.unix_seconds("tick")
+    first, end = timeline.agg(F.min(t), F.max(t) + every_s).first()
+    if first is None:
+        return timeline.select(key, "tick", F.lit(0).alias("pixel"), value)
+    pixel = F.expr(f"{width} * (unix_seconds(tick) - {first}L) div {end - first}L").cast("int")
+    rows = timeline.where(F.col(value).isNotNull()).select(key, "tick", pixel.alias("pixel"), F.col(value).alias("_v"))
+    at = F.struct("tick", "_v")
+    kept = rows.groupBy(key, "pixel").agg(F.array_distinct(F.array(
+        F.min(at), F.max(at), F.min_by(at, F.struct("_v", "tick")), F.max_by(at, F.struct("_v", -t)))).alias("points"))
+    return kept.select(key, "pixel", F.explode("points").alias("p")).select(key, "p.tick", "pixel", F.col("p._v").alias(value))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagstream.operators import timeline as tl
 from tagstream.plans import inputs
+from tagstream.plans.feed import topic_sentiment_timeline
 from tagstream.plans.sentiment import topic_timeline_wide
-from tagstream.session import new_work_dir
+from tagstream.session import materialize, new_work_dir, write_step
 from tagstream.sources.timeline import read_timeline as read_timeline_rows
 from tagstream.sources.timeline import timeline_lines_from_files
 
@@ -46,7 +47,7 @@ def timeline_csv_sink(spark: SparkSession, data_dir: str, folder: str | None = N
     folder = folder or new_work_dir(spark, "timeline_csv")
     wide = topic_timeline_wide(spark, data_dir)
     tl.write_timeline_csv(wide, _topic_names(spark, data_dir), folder)
-    return timeline_lines_from_files(spark, folder).select("line_no", "line")
+    return timeline_lines_from_files(spark, folder, one_timeline=True).select("line_no", "line")
 
 
 def timeline_roundtrip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -54,5 +55,18 @@ def timeline_roundtrip(spark: SparkSession, data_dir: str, folder: str | None =
     folder = folder or new_work_dir(spark, "timeline_roundtrip")
     wide = topic_timeline_wide(spark, data_dir)
     tl.write_timeline_csv(wide, _topic_names(spark, data_dir), folder)
-    series = tl.timeline_series_with_time(timeline_lines_from_files(spark, folder))
+    series = tl.timeline_series_with_time(timeline_lines_from_files(spark, folder, one_timeline=True))
     return series.select("elapsed_s", "topic", "value")
+
+
+def topic_timeline_live_filled(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Histories of live runs with their idle ticks filled, also written as timeline files."""
+    folder = folder or new_work_dir(spark, "filled_timelines")
+    filled = write_step(tl.fill_idle_ticks(inputs.timeline_lines(spark, data_dir)), f"{folder}/long")
+    tl.write_filled_timelines(filled, f"{folder}/csv")
+    return filled
+
+
+def timeline_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of the 2-second topic history that a chart of 640 pixels needs."""
+    return tl.chart_points(materialize(topic_sentiment_timeline(spark, data_dir), "topic_history"))

@@ -8,21 +8,26 @@ a generic CSV reader does not fit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def timeline_lines_from_files(spark: SparkSession, path: str) -> DataFrame:
+def timeline_lines_from_files(spark: SparkSession, path: str, one_timeline: bool = False) -> DataFrame:
     """Read timeline CSV files from disk as (file_name, line_no, line), numbering lines from 1.
 
-    Each file is read whole, so line numbers are exact.
+    Files are read in blocks, so a long one is spread over tasks: lines are numbered within their block, and
+    the lines of the blocks before it are added. With ``one_timeline`` the files of a folder
+    are the parts of one timeline, in the order of their names, and ``file_name`` is the folder's.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.regexp_extract(F.input_file_name(), r"([^/]*)$", 1).alias("file_name"), "value")
-    # A final line break ends the last line rather than starting an empty one.
-    body = F.regexp_replace("value", r"(\r\n|\r|\n)\z", "")
-    return files.select("file_name", F.posexplode(F.split(body, r"\r\n|\r|\n", -1)).alias("pos", "line")) \
-        .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    name = F.regexp_extract("_metadata.file_path", r"([^/]*)/[^/]*$" if one_timeline else r"([^/]*)$", 1)
+    lines = spark.read.text(path).select(name.alias("file_name"), F.col("_metadata.file_path").alias("_path"),
+                                         F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_id"),
+                                         F.col("value").alias("line"))
+    blocks = lines.groupBy("file_name", "_path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name", *([] if one_timeline else ["_path"])).orderBy("_path", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return lines.join(blocks, ["_path", "_block"]).select(
+        "file_name", (F.col("_id") - F.col("_first") + F.col("_before") + 1).cast("int").alias("line_no"), "line")
 
 
 def _cells(line: str = "line"):

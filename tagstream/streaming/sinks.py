@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.functions.timebucket import utc_time_of_day
+from tagstream.operators.timeline import check_topic_names
 from tagstream.session import spread
 from tagstream.operators.trends import chart_payload
 
@@ -144,6 +145,7 @@ def timeline_row_sink(folder: str, topics: Sequence[str], run_id: str, clock: Cl
     retried batch replaces its line instead of adding one. A topic not seen yet
     is an empty cell.
     """
+    check_topic_names(topics)
     state = {"first": None}
 
     def write(df: DataFrame, batch_id: int) -> None:
@@ -163,13 +165,6 @@ def timeline_row_sink(folder: str, topics: Sequence[str], run_id: str, clock: Cl
     return _guard(write, on_error)
 
 
-def check_topic_names(topics: Sequence[str]) -> None:
-    """Timeline files have no quoting, so a topic name with a comma or line break could not be read back."""
-    for name in topics:
-        if any(ch in name for ch in ",\r\n"):
-            raise ValueError(f"topic name {name!r} holds a comma or line break, which a timeline file cannot hold")
-
-
 def gapless_timeline_sink(folder: str, topics: Sequence[str], run_id: str, clock: Clock = utc_now, every_s: int = 2,
                           on_error: str = "raise") -> Callable[[DataFrame, int], None]:
     """Keep a timeline file with one ``HH:MM:SS,<mean per topic>`` line for every tick while the job runs.
