@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagstream.llm.components import connected_components
-from tagstream.session import materialize
+from tagstream.session import WorkTables, materialize
 
 WORDS = 5
 # The threshold as a fraction, so that comparisons are exact: 4/5 of the union.
@@ -313,15 +313,20 @@ def link_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     frequent = spark.sparkContext.broadcast(frequent_shingles(docs, text, frequent_share))
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(text)).alias("text_key"),
                        sketch(F.col(text), frequent).alias("s"))
-    rows = materialize(rows.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "text_key", "s.*"), "sketches")
+    work = WorkTables(spark, "near_copies")
+    rows = work.write(rows.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "text_key", "s.*"), "sketches")
 
-    sets = rows.where("n > 0").groupBy("set_key").agg(F.min("row_id").alias("node"))
+    nodes_of = lambda rows: rows.where("n > 0").groupBy("set_key").agg(F.min("row_id").alias("node"))
+    sets = nodes_of(rows)
     nodes = rows.join(sets.select(F.col("node").alias("row_id")), "row_id").withColumnRenamed("row_id", "node")
     at_key = Window.partitionBy("key")
     met = (nodes.select("node", F.explode("first_keys").alias("key"))
            .withColumn("n_nodes", F.count(F.lit(1)).over(at_key)).where("n_nodes > 1"))
-    met = materialize(distinct_places(materialize(met.select("key", "node"), "shared_shingles")), "meeting_places")
-    nodes = materialize(nodes.drop("first_keys").join(met.select("node").distinct(), "node"), "candidate_nodes")
+    met = work.write(distinct_places(work.write(met.select("key", "node"), "shared_shingles")), "meeting_places")
+    nodes = work.write(nodes.drop("first_keys").join(met.select("node").distinct(), "node"), "candidate_nodes")
+    rows = work.write(rows.select("row_id", "doc_id", "n", "set_key"), "members")
+    sets = nodes_of(rows)
+    work.empty("sketches", "shared_shingles")  # by far the largest tables; nothing reads them any more
 
     # Leaders: at each shingle, the node with the smallest hash; another hash in every round.
     links = None
