@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagstream.functions.text import col_of, is_hashtag, space_tokens
+from tagstream.functions.text import EOL, col_of, is_hashtag, space_tokens
 from tagstream.functions.timebucket import DAY, HOUR, bucket_start
 
 
@@ -149,3 +149,30 @@ def snapshot_sql(snapshot: DataFrame, query: str = "SELECT hashtag, hashtag_coun
 def hourly_counts(mentions: DataFrame, ts: str = "received_at", key: str = "hashtag") -> DataFrame:
     return (mentions.groupBy(bucket_start(col_of(ts), HOUR).alias("hour_start"), key)
             .agg(F.count(F.lit(1)).alias("mentions")))
+
+
+def posting_day(created_at: str) -> Column:
+    """UTC date of a time like ``Mon Mar 02 04:03:36 +0000 2026``, or null if it cannot be read."""
+    rest = F.regexp_extract(created_at, r"^[A-Z][a-z]{2} ([A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4})$", 1)
+    days = F.floor(F.unix_seconds(F.try_to_timestamp(rest, F.lit("MMM dd HH:mm:ss Z yyyy"))) / DAY).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
+def each_post_once(posts: DataFrame) -> DataFrame:
+    """Of the deliveries of a post the first that arrived; deliveries without an id are posts of their own."""
+    columns = [c for c in posts.columns if c != "post_id"]
+    first = posts.where("post_id is not null").groupBy("post_id").agg(
+        F.min_by(F.struct(*columns), F.struct("received_at", "delivery_id")).alias("p")).select("post_id", "p.*")
+    return first.select(posts.columns).union(posts.where("post_id is null"))
+
+
+def daily_hashtags(posts: DataFrame) -> DataFrame:
+    """Posts and authors by day of posting and hashtag; a post counts once however often it repeats a tag or was delivered.
+
+    ``posts`` has delivery_id, received_at, post_id, author_id, text and created_at.
+    """
+    tokens = F.split(F.regexp_replace("text", EOL, " "), " ", -1)
+    tags = F.array_distinct(F.transform(F.filter(tokens, is_hashtag), F.lower))
+    mentions = each_post_once(posts).select(posting_day("created_at").alias("day"), "author_id", F.explode(tags).alias("hashtag"))
+    by_author = mentions.groupBy("day", "hashtag", "author_id").agg(F.count(F.lit(1)).alias("posts"))
+    return by_author.groupBy("day", "hashtag").agg(F.sum("posts").alias("posts"), F.count("author_id").alias("authors"))

@@ -109,3 +109,14 @@ def topic_sentiment_timeline_job(spark: SparkSession, data_dir: str, folder: str
     tl.write_timeline_csv(tl.wide_timeline(timeline, order), list(inputs.taxonomy(spark, data_dir).topics),
                           f"{folder}/csv")
     return timeline
+
+
+DAILY = "hashtag STRING, posts BIGINT, authors BIGINT, day DATE"
+
+
+def daily_hashtag_report(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Hashtags by day of posting, written as a table partitioned by day; a rerun replaces the days that it covers."""
+    table = table or new_work_dir(spark, "daily_hashtags")
+    report = tr.daily_hashtags(fd.parse_posts(_feed(spark, data_dir), also=["created_at"]))
+    report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table)
+    return spark.read.schema(DAILY).parquet(table).select("day", "hashtag", "posts", "authors")

@@ -377,3 +377,20 @@ hashtags AS ({_counts('default', 'src', 'txt').replace('watch AS', 'WITH watch A
 topics_seen AS ({_sentiment()})
 SELECT 'hashtag' AS board, hashtag AS name, hashtag_count AS n, NULL AS sentiment_sum, NULL AS avg_sentiment FROM hashtags
 UNION ALL SELECT 'topic', topic, line_count, sentiment_sum, avg_sentiment FROM topics_seen"""
+
+
+DAILY_HASHTAG_REPORT_SQL = f"""WITH {POSTS},
+dated AS (SELECT p.*, CASE WHEN json_type(raw, '$.created_at') = 'VARCHAR'
+                           THEN try_strptime(json_extract_string(raw, '$.created_at'), '%a %b %d %H:%M:%S %z %Y') END AS created
+          FROM posts p JOIN post_feed USING (delivery_id)),
+once AS (SELECT * FROM dated QUALIFY post_id IS NULL OR row_number() OVER (PARTITION BY post_id ORDER BY received_at, delivery_id) = 1),
+mentions AS (SELECT DISTINCT delivery_id, author_id, CAST(created AT TIME ZONE 'UTC' AS DATE) AS day, lower(tag) AS hashtag
+             FROM once, unnest(string_split(regexp_replace(text, '\\r\\n|\\r|\\n', ' ', 'g'), ' ')) t(tag)
+             WHERE tag LIKE '#_%')
+SELECT day, hashtag, count(*) AS posts, count(DISTINCT author_id) AS authors FROM mentions GROUP BY ALL"""
+
+# Totals of a job that stopped before 6 March 2026, against all lines.
+RUNNING_TOTALS_AUDIT_SQL = f"""WITH {_watchlist('default')},
+mentions AS (SELECT received_at AT TIME ZONE 'UTC' < TIMESTAMP '2026-03-06' AS early, lower(unnest(string_split(line, ' '))) AS hashtag FROM relay_lines)
+SELECT hashtag, count(*) FILTER (early) AS stored_count, count(*) AS recount, count(*) FILTER (early) - count(*) AS difference
+FROM mentions WHERE hashtag IN (SELECT term FROM watch) GROUP BY hashtag HAVING count(*) FILTER (NOT early) > 0"""

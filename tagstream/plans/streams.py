@@ -321,3 +321,19 @@ def hashtag_count_session(spark: SparkSession, source: str, watchlist, work: str
     lines = stream_table(spark, source, "relay_lines", max_files_per_trigger)
     _run(hashtag_count_stream(lines, watchlist), sinks.snapshot_sink(table), work)
     return table.read(spark)
+
+
+def stored_hashtag_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The totals in the saved state of a stopped hashtag job: hashtag and stored_count. The state is only read."""
+    state = spark.read.format("statestore").load(checkpoint)
+    count = state.schema["value"].dataType.fieldNames()[0]
+    return state.select(F.col("key")["hashtag"].alias("hashtag"), F.col("value")[count].alias("stored_count"))
+
+
+def audit_running_totals(spark: SparkSession, checkpoint: str, lines: DataFrame, watchlist) -> DataFrame:
+    """Watchlist tags whose stored total differs from a recount of ``lines``; missed mentions are negative differences."""
+    recount = hashtag_count_stream(lines, watchlist).select("hashtag", F.col("hashtag_count").alias("recount"))
+    both = stored_hashtag_counts(spark, checkpoint).join(recount, "hashtag", "full")
+    number = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return (both.select("hashtag", number("stored_count"), number("recount"))
+            .withColumn("difference", F.col("stored_count") - F.col("recount")).where("difference <> 0"))

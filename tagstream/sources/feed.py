@@ -26,9 +26,10 @@ def _checked(feed: DataFrame, raw: str = "raw") -> DataFrame:
     return feed.withColumn("_doc", payload_document(F.col(raw)))
 
 
-def parse_posts(feed: DataFrame, raw: str = "raw") -> DataFrame:
+def parse_posts(feed: DataFrame, raw: str = "raw", also: Sequence[str] = ()) -> DataFrame:
     """Valid deliveries: ``raw`` is one JSON object whose ``text`` is a JSON string.
 
+    ``also`` names further text members of the payload to return, null where they are no string.
     Columns: delivery_id, received_at, author_id, post_id, lang, text.
     ``post_id`` is member ``id`` only when it is a 64-bit integer; ``lang`` only when a string.
     """
@@ -36,7 +37,7 @@ def parse_posts(feed: DataFrame, raw: str = "raw") -> DataFrame:
     fields = {"_reason": rejection_reason(doc),
               "post_id": typed_member(doc, "id", "bigint"),
               "lang": typed_member(doc, "lang", "string"),
-              "text": F.variant_get(doc, "$.text", "string")}
+              "text": F.variant_get(doc, "$.text", "string"), **{name: typed_member(doc, name, "string") for name in also}}
     valid = select_where(_checked(feed, raw), ["delivery_id", "received_at", "author_id"], fields,
                          lambda r: r["_reason"].isNull())
     return valid.drop("_reason")

@@ -49,6 +49,7 @@ CASES = {
     "post_sentiment": (feed.post_sentiment, R.POST_SENTIMENT_SQL),
     "topic_sentiment_per_post": (feed.topic_sentiment_per_post, R.TOPIC_SENTIMENT_PER_POST_SQL),
     "feed_ingest_job": (feed.feed_ingest_job, R.FEED_INGEST_JOB_SQL),
+    "daily_hashtag_report": (feed.daily_hashtag_report, R.DAILY_HASHTAG_REPORT_SQL),
     "clean_prose": (prose.clean_prose, R.CLEAN_PROSE_SQL),
     "remove_stopwords": (prose.remove_stopwords, R.REMOVE_STOPWORDS_SQL),
     "prose_sentiment_job": (prose.prose_sentiment_job, R.PROSE_SENTIMENT_JOB_SQL),
