@@ -13,7 +13,7 @@ from tagstream.plans.streams import (hashtag_count_session, hashtag_count_stream
 from tagstream.session import checkpoint_root
 from tagstream.sources.tables import SCHEMAS, stream_table
 from tagstream.streaming import sinks
-from tagstream.streaming.runner import drain, run_stream
+from tagstream.streaming.runner import drain, run_stream, stop_between_batches, wait_for_input
 from tests import fixtures as fx
 from tests.compare import assert_same_rows, spark_rows
 
@@ -168,7 +168,9 @@ def test_live_topic_job_continues_after_a_relaunch(spark):
     work, landing = fresh(spark, "live_topics"), fresh(spark, "landing")
     for i, texts, want in ((0, ["good #chess", "bad #rye"], 1), (1, ["good #chess"], 2)):
         land(spark, landing, i, texts)
-        drain(start_topic_sentiment(stream_table(spark, f"{landing}/*", "relay_lines"), fx.taxonomy(spark), fx.lexicon(spark), work))
+        query = start_topic_sentiment(stream_table(spark, f"{landing}/*", "relay_lines"), fx.taxonomy(spark), fx.lexicon(spark), work)
+        wait_for_input(query)  # its heartbeat never runs dry
+        stop_between_batches(query)
         rows = {r.topic: r.line_count for r in sinks.PublishedTable(f"{work}/snapshot").read(spark).collect()}
         assert rows == {"Board Games": want, "Baking": 1}
     lines = [r.line for r in read_timeline_rows(spark, f"{work}/timeline").orderBy("run", "batch_id", "line_in_batch").collect()]
