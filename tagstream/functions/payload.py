@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 # Members of a feed payload that the jobs read, with the variant kind each must have.
-PAYLOAD_MEMBERS = {"id": INTEGER_KINDS, "lang": ("STRING",), "text": ("STRING",), "created_at": ("STRING",)}
+PAYLOAD_MEMBERS = {"id": INTEGER_KINDS, "lang": ("STRING",), "text": ("STRING",), "created_at": ("STRING",),
+                   "repost_of": INTEGER_KINDS}
 
 REASON_INVALID = "invalid_json"
 REASON_MISSING = "missing_text"

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tagstream.functions.timebucket import bucket_end
 from tagstream.operators import sentiment as se
+from tagstream.operators import spread_of_posts as sp
 from tagstream.operators import timeline as tl
 from tagstream.operators import trends as tr
+from tagstream.operators.phrases import phrase_mentions
 from tagstream.plans import inputs
 from tagstream.session import new_work_dir
 from tagstream.sources import config
@@ -120,3 +122,19 @@ def daily_hashtag_report(spark: SparkSession, data_dir: str, table: str | None =
     report = tr.daily_hashtags(fd.parse_posts(_feed(spark, data_dir), also=["created_at"]))
     report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table)
     return spark.read.schema(DAILY).parquet(table).select("day", "hashtag", "posts", "authors")
+
+
+def tracked_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles of submitted texts that posts mention word for word in any order: how many posts, and since when."""
+    titles = read_table(spark, data_dir, "prose_docs").select("doc_id", "title")
+    return phrase_mentions(inputs.posts(spark, data_dir), titles)
+
+
+def repost_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts linked by reposts: how far each thread spread, how many authors took part and for how long."""
+    return sp.repost_threads(fd.parse_posts(_feed(spark, data_dir), also=["repost_of"]))
+
+
+def relay_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that the relay lost, repeated or made up, compared with those of valid English posts."""
+    return sp.line_differences(inputs.english_lines(spark, data_dir), inputs.relay(spark, data_dir))

@@ -394,3 +394,48 @@ RUNNING_TOTALS_AUDIT_SQL = f"""WITH {_watchlist('default')},
 mentions AS (SELECT received_at AT TIME ZONE 'UTC' < TIMESTAMP '2026-03-06' AS early, lower(unnest(string_split(line, ' '))) AS hashtag FROM relay_lines)
 SELECT hashtag, count(*) FILTER (early) AS stored_count, count(*) AS recount, count(*) FILTER (early) - count(*) AS difference
 FROM mentions WHERE hashtag IN (SELECT term FROM watch) GROUP BY hashtag HAVING count(*) FILTER (NOT early) > 0"""
+
+TRACKED_PHRASES_SQL = f"""WITH {POSTS},
+held AS (SELECT received_at, list_distinct(regexp_split_to_array(lower(text), '[^{WORD}#]')) AS terms FROM posts),
+titles AS (SELECT doc_id, title, list_filter(regexp_split_to_array(lower(title), '[^{WORD}#]'), lambda t: t <> '') AS terms FROM prose_docs)
+SELECT doc_id, title, count(*) AS posts, min(received_at) AS first_received_at
+FROM titles t JOIN held h ON list_has_all(h.terms, t.terms) WHERE len(t.terms) > 0 GROUP BY ALL"""
+
+REPOST_THREADS_SQL = f"""WITH RECURSIVE {POSTS},
+seen AS MATERIALIZED (SELECT p.*, CASE WHEN json_type(raw, '$.repost_of') IN ('BIGINT', 'UBIGINT')
+                          THEN try_cast(json_extract(raw, '$.repost_of') AS BIGINT) END AS repost_of
+         FROM posts p JOIN post_feed USING (delivery_id)),
+links AS (SELECT post_id AS a, repost_of AS b FROM seen WHERE repost_of <> post_id
+          UNION SELECT repost_of, post_id FROM seen WHERE repost_of <> post_id),
+reach AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reach r JOIN links l ON r.b = l.a),
+roots AS (SELECT a AS post_id, min(b) AS thread_id FROM reach GROUP BY a)
+SELECT thread_id, count(DISTINCT post_id) AS posts, count(DISTINCT author_id) AS authors,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM seen JOIN roots USING (post_id) GROUP BY thread_id"""
+
+RELAY_RECONCILIATION_SQL = f"""WITH {EN_LINES},
+sent AS (SELECT unnest(string_split(regexp_replace(line, '\\r$', ''), chr(13))) AS line FROM relay_lines),
+e AS (SELECT line, count(*) AS n FROM en_lines GROUP BY line),
+f AS (SELECT line, count(*) AS n FROM sent GROUP BY line)
+SELECT line, coalesce(e.n, 0) AS expected, coalesce(f.n, 0) AS forwarded FROM e FULL JOIN f USING (line)
+WHERE coalesce(e.n, 0) <> coalesce(f.n, 0)"""
+
+UNTAGGED_LINE_TOPICS_SQL = f"""WITH {TAXONOMY},
+l AS (SELECT row_number() OVER () AS id, line_id, string_split({_clean_light('line')}, ' ') AS parts FROM relay_lines),
+t AS (SELECT id, lower(unnest(parts)) AS word, generate_subscripts(parts, 1) AS pos FROM l),
+tagged AS (SELECT id, arg_min(topic, pos) AS topic FROM t JOIN taxonomy ON word = tag GROUP BY id),
+words AS (SELECT id, word FROM t WHERE word <> '' AND word NOT IN (SELECT tag FROM taxonomy)),
+taught AS (SELECT topic, word, count(*) AS n FROM words JOIN tagged USING (id) GROUP BY ALL),
+v AS (SELECT count(DISTINCT word) AS v FROM taught),
+topics AS (SELECT topic, lines, coalesce(words, 0) AS words, (SELECT min(topic_rank) FROM topic_tags x WHERE x.topic = c.topic) AS topic_rank
+           FROM (SELECT topic, count(*) AS lines FROM tagged GROUP BY topic) c
+           LEFT JOIN (SELECT topic, sum(n) AS words FROM taught GROUP BY topic) USING (topic)),
+known AS (SELECT id, word FROM words WHERE word IN (SELECT word FROM taught) AND id NOT IN (SELECT id FROM tagged)),
+sums AS (SELECT k.id, o.topic, sum(ln((coalesce(g.n, 0) + 1) / (o.words + v.v))) AS s
+         FROM known k CROSS JOIN topics o CROSS JOIN v LEFT JOIN taught g ON g.topic = o.topic AND g.word = k.word GROUP BY ALL),
+scores AS (SELECT l.id, l.line_id, o.topic, o.topic_rank, ln(o.lines / (SELECT sum(lines) FROM topics)) + coalesce(s.s, 0) AS score
+           FROM l LEFT JOIN topics o ON true LEFT JOIN sums s ON s.id = l.id AND s.topic = o.topic
+           WHERE l.id NOT IN (SELECT id FROM tagged)),
+best AS (SELECT *, max(score) OVER (PARTITION BY id) AS top FROM scores)
+SELECT line_id, topic, score FROM best WHERE score IS NULL OR score > top - 1e-9
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY topic_rank, topic) = 1"""

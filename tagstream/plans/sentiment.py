@@ -9,6 +9,7 @@ from tagstream.functions.text import polarity
 from tagstream.functions.timebucket import HOUR, bucket_end
 from tagstream.operators import sentiment as se
 from tagstream.operators import timeline as tl
+from tagstream.operators.topic_words import suggest_topics
 from tagstream.plans import inputs
 from tagstream.sources import config
 from tagstream.sources.tables import read_table
@@ -106,3 +107,8 @@ def topic_timeline_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly topic timeline pivoted to one row per tick, topics in taxonomy order."""
     order = config.topic_order(read_table(spark, data_dir, "topic_tags"))
     return tl.wide_timeline(topic_timeline_hourly(spark, data_dir), order)
+
+
+def untagged_line_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For lines without a taxonomy hashtag, the topic that their words suggest, learned from the tagged lines."""
+    return suggest_topics(inputs.relay(spark, data_dir), inputs.taxonomy(spark, data_dir))

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.functions.timebucket import HOUR, bucket_end
+from tagstream.operators import hashtag_summaries as hs
 from tagstream.operators import timeline as tl
 from tagstream.operators import trends as tr
 from tagstream.plans import inputs
+from tagstream.session import new_work_dir
 from tagstream.sources import config
 from tagstream.sources.tables import read_table
 
@@ -97,3 +99,10 @@ def hashtag_counts_per_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watchlist counts per relay connection, to spot a relay that drops or repeats lines."""
     lines = inputs.spread(read_table(spark, data_dir, "relay_lines"))
     return tr.hashtag_counts(lines, inputs.watchlist(spark, data_dir), by=("relay",))
+
+
+def trending_last_day(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """At every full hour the approximate top ten hashtags of the last 24 hours, from hourly summaries saved in ``table``."""
+    table = table or new_work_dir(spark, "hashtag_summaries")
+    hs.save_hourly_summaries(inputs.relay(spark, data_dir), table, batch=0)
+    return hs.top_at_every_hour(hs.read_summaries(spark, table))

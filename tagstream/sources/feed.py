@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagstream.functions.payload import payload_document, rejection_reason, typed_member
+from tagstream.functions.payload import INTEGER_KINDS, PAYLOAD_MEMBERS, payload_document, rejection_reason, typed_member
 from tagstream.functions.rows import select_where
 from tagstream.functions.text import NON_TERM, text_lines
 
@@ -29,7 +29,7 @@ def _checked(feed: DataFrame, raw: str = "raw") -> DataFrame:
 def parse_posts(feed: DataFrame, raw: str = "raw", also: Sequence[str] = ()) -> DataFrame:
     """Valid deliveries: ``raw`` is one JSON object whose ``text`` is a JSON string.
 
-    ``also`` names further text members of the payload to return, null where they are no string.
+    ``also`` names further members of the payload to return, null where they are not of the type that they should have.
     Columns: delivery_id, received_at, author_id, post_id, lang, text.
     ``post_id`` is member ``id`` only when it is a 64-bit integer; ``lang`` only when a string.
     """
@@ -37,7 +37,8 @@ def parse_posts(feed: DataFrame, raw: str = "raw", also: Sequence[str] = ()) ->
     fields = {"_reason": rejection_reason(doc),
               "post_id": typed_member(doc, "id", "bigint"),
               "lang": typed_member(doc, "lang", "string"),
-              "text": F.variant_get(doc, "$.text", "string"), **{name: typed_member(doc, name, "string") for name in also}}
+              "text": F.variant_get(doc, "$.text", "string"),
+              **{name: typed_member(doc, name, "bigint" if PAYLOAD_MEMBERS[name] == INTEGER_KINDS else "string") for name in also}}
     valid = select_where(_checked(feed, raw), ["delivery_id", "received_at", "author_id"], fields,
                          lambda r: r["_reason"].isNull())
     return valid.drop("_reason")

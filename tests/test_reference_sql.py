@@ -60,6 +60,10 @@ CASES = {
     "timeline_series_job": (timeline.timeline_series_job, R.TIMELINE_SERIES_JOB_SQL),
     "timeline_csv_issues": (timeline.timeline_csv_issues, R.TIMELINE_CSV_ISSUES_SQL),
     "timeline_roundtrip": (timeline.timeline_roundtrip, R.TIMELINE_ROUNDTRIP_SQL),
+    "tracked_phrases": (feed.tracked_phrases, R.TRACKED_PHRASES_SQL),
+    "repost_threads": (feed.repost_threads, R.REPOST_THREADS_SQL),
+    "relay_reconciliation": (feed.relay_reconciliation, R.RELAY_RECONCILIATION_SQL),
+    "untagged_line_topics": (sentiment.untagged_line_topics, R.UNTAGGED_LINE_TOPICS_SQL),
     "hashtag_trend_job": (streams.hashtag_trend_job, R.HASHTAG_TREND_JOB_SQL),
     "topic_sentiment_job": (streams.topic_sentiment_job, R.TOPIC_SENTIMENT_JOB_SQL),
     "stream_hashtag_counts": (streams.stream_hashtag_counts, R.HASHTAG_COUNTS_SQL),
