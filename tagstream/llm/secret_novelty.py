@@ -8,6 +8,7 @@ dictionary holds and cost few bytes, while key material costs as much as a rando
 string of its length and alphabet and is reported.
 
 Null and empty texts have no spans. Texts are scanned whole, whatever their length.
+Repeated rows get equal results, each by itself.
 """
 
 from __future__ import annotations
@@ -45,6 +46,8 @@ MIN_KEY = 16
 # Signed tokens are several runs joined by dots.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}(?:\.[A-Za-z0-9+/_=-]{%d,})*" % (MIN_KEY, MIN_KEY))
 DIGIT = re.compile(r"[0-9]")
+# A run of letters written as words are: lower-case with or without a capital in front, or all capitals.
+WORD_FORM = re.compile(r"[A-Z]?[a-z]{2,}|[A-Z]{3,}")
 # A key block up to its END line, or to its last whole line where that is missing; "\n" may be written out, as in JSON.
 KEY_BEGIN = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----")
 KEY_END = re.compile(r"-----(?:BEGIN|END) ")
@@ -134,13 +137,20 @@ def pair_bits(identifiers: str) -> dict[str, float]:
 
 
 def made_of_words(candidate: str, identifiers: str = IDENTIFIERS) -> bool:
-    """Whether the letter pairs of known words encode a string of letters in fewer bits than chance.
+    """Whether a string reads as words: the letter pairs of known words encode its letters in fewer bits than chance.
 
-    Zstandard stores short strings as they are, so it cannot tell an unknown long word from random letters.
+    Zstandard stores short strings as they are, so it cannot tell paths, file names and unknown
+    long words from random characters. In a string with digits, runs written as words must
+    make up 60 % of the letters and digits and cost a tenth less than chance; of random keys
+    of 16 characters fewer than 1 in 200 do, and of longer ones still fewer.
     """
     bits = pair_bits(identifiers)
-    costs = [bits[run[i:i + 2]] for run in re.findall("[a-z]+", candidate.lower()) for i in range(len(run) - 1)]
-    return sum(costs) <= math.log2(26) * len(costs)
+    mixed = DIGIT.search(candidate)
+    runs = WORD_FORM.findall(candidate) if mixed else re.findall("[A-Za-z]+", candidate)
+    if mixed and sum(map(len, runs)) < 0.6 * sum(map(str.isalnum, candidate)):
+        return False
+    costs = [bits[run[i:i + 2]] for run in map(str.lower, runs) for i in range(len(run) - 1)]
+    return sum(costs) <= (0.9 if mixed else 1) * math.log2(26) * len(costs)
 
 
 def key_blocks(text: str) -> list[tuple[int, int]]:
@@ -166,7 +176,7 @@ def novel_spans(text: str, known: list[Span], min_novelty: float, context_chars:
     if not words:
         return []
     around = lambda start, end: text[max(0, start - context_chars):start] + text[end:end + context_chars]
-    is_key = lambda key, context: ((DIGIT.search(key) or not made_of_words(key)) and novelty(key, context) >= min_novelty)
+    is_key = lambda key, context: not made_of_words(key) and novelty(key, context) >= min_novelty
     found = [(start, "novel", end) for start, end in key_blocks(text)
              if is_key(LINE_BREAK.sub("", text[start:end]), around(start, end))]
     taken = known + found
