@@ -256,7 +256,7 @@ def overlapping_passages(contexts: DataFrame, length: int) -> DataFrame:
 # ---------------------------------------------------------------- all texts
 
 def repeated_spans(work: WorkTables, texts: DataFrame, length: int, core: int) -> DataFrame:
-    """Spans (a, b, start, stop) of ``texts`` covered by repeated passages; spans of one text may overlap."""
+    """``texts`` (a, b) with repeated passages and the ``spans`` that those cover, in order and apart from each other."""
     places = work.write(find_contexts(texts, length, core), f"places_{core}")
     kinds = places.groupBy("key", "context").agg(F.sum("copies").alias("copies"), F.min(F.struct("a", "b", "start", "size", "again")).alias("at"))
     kinds = work.write(kinds.select("key", "context", "copies", "at.*"), f"contexts_{core}")
@@ -268,16 +268,28 @@ def repeated_spans(work: WorkTables, texts: DataFrame, length: int, core: int) -
              .select("key", "context", "copies", "crowded", F.substring("data", F.col("start").cast("int") + 1, F.col("size")).alias("data")))
     # The rows of a text that is there twice ask for the same contexts.
     found = work.write(found.dropDuplicates(["key", "context"]), f"compared_{core}")
-    spans = overlapping_passages(found.where("not crowded"), length)
+    spans = overlapping_passages(found.where("not crowded"), length).select("key", "context", F.array(F.struct("start", "stop")).alias("spans"))
     if core < length and found.where("crowded").take(1):
         again = found.where("crowded").select(F.col("key").alias("a"), F.col("context").alias("b"), "copies", "data")
-        finer = repeated_spans(work, again, length, core + -(-(length - core) // 2))
-        spans = spans.union(finer)
-    whole = kinds.where("copies > 1").select("key", "context", F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("stop"))
-    spans = spans.union(whole).groupBy("key", "context").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return (places.select("a", "b", F.col("start").alias("_from"), "key", "context").join(spans, ["key", "context"])
-            .select("a", "b", "_from", F.explode("spans").alias("s"))
-            .select("a", "b", (F.col("_from") + F.col("s.start")).alias("start"), (F.col("_from") + F.col("s.stop")).alias("stop")))
+        spans = spans.union(repeated_spans(work, again, length, core + -(-(length - core) // 2)))
+    # A context seen twice is repeated as a whole, whatever else was found in it.
+    whole = kinds.where("copies > 1").select("key", "context", F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("stop"))).alias("spans"))
+    spans = joined_by(spans.union(whole), "key", "context")
+    moved = F.transform("spans", lambda s: F.struct((F.col("_from") + s["start"]).alias("start"), (F.col("_from") + s["stop"]).alias("stop")))
+    placed = places.select("a", "b", F.col("start").alias("_from"), "key", "context").join(spans, ["key", "context"])
+    return joined_by(placed.select("a", "b", moved.alias("spans")), "a", "b")
+
+
+def joined_by(spans: DataFrame, *keys: str) -> DataFrame:
+    """The lists of ``spans`` with equal ``keys`` as one list, in which no spans overlap or touch."""
+    def join(lists: pd.Series) -> pd.Series:
+        return lists.map(lambda some: some if len(some) == 1 else as_spans(*merged(*(np.array([s[end] for s in some]) for end in ("start", "stop")))))
+
+    def as_spans(starts: np.ndarray, stops: np.ndarray) -> list[dict]:
+        return [{"start": a, "stop": b} for a, b in zip(starts.tolist(), stops.tolist())]
+
+    one_list = F.pandas_udf(join, "array<struct<start: long, stop: long>>")
+    return spans.groupBy(*keys).agg(F.flatten(F.collect_list("spans")).alias("spans")).select(*keys, one_list("spans").alias("spans"))
 
 
 RESULT = "n_bytes long, n_removed long, n_spans long, kept binary"
@@ -290,18 +302,15 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(doc_id).cast("long"), F.lit(0)).alias("a"),
                         F.hash(F.col(doc_id), F.col(text)).cast("long").alias("b"), F.lit(1).cast("long").alias("copies"), data.alias("data"))
     spans = repeated_spans(work, texts.drop("doc_id"), length, min(CORE, length))
-    spans = work.write(spans.groupBy("a", "b").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")), "spans")
+    spans = work.write(spans, "spans")
 
     @F.pandas_udf(RESULT)
-    def remove(texts: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.DataFrame:
+    def remove(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, start, stop in zip(texts, starts, stops):
-            if start is None:
-                rows.append((len(text), 0, 0, text))
-                continue
-            start, stop = merged(np.asarray(start), np.asarray(stop))
-            kept = b"".join(text[i:j] for i, j in zip([0, *stop], [*start, len(text)]))
-            rows.append((len(text), len(text) - len(kept), len(start), kept))
+        for text, gone in zip(texts, spans):
+            gone = [] if gone is None else gone
+            kept = b"".join(text[i:j] for i, j in zip([0, *(s["stop"] for s in gone)], [*(s["start"] for s in gone), len(text)]))
+            rows.append((len(text), len(text) - len(kept), len(gone), kept))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.join(spans, ["a", "b"], "left").select("doc_id", remove("data", "starts", "stops").alias("r")).select("doc_id", "r.*")
+    return texts.join(spans, ["a", "b"], "left").select("doc_id", remove("data", "spans").alias("r")).select("doc_id", "r.*")

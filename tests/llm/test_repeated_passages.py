@@ -46,6 +46,17 @@ def test_matches_brute_force(documents, monkeypatch, piece):
     assert got == want and sum(r[2] > 0 for r in want) > 60 and sum(r[2] == 0 for r in want) > 40
 
 
+def test_every_text_has_one_list_of_spans(spark, monkeypatch):
+    monkeypatch.setattr(rp, "PIECE", 300)  # so that the passages are found with cores of several lengths
+    texts = [t.encode() for t in made_up_texts()[-33:]]
+    rows = spark.createDataFrame([(i, 0, 1, t) for i, t in enumerate(texts)], "a long, b long, copies long, data binary")
+    found = rp.repeated_spans(rp.WorkTables(spark, "test_spans"), rows, 60, rp.CORE).collect()
+    assert len({r.a for r in found}) == len(found) == 33
+    for r in found:
+        ends = [end for s in r.spans for end in (s.start, s.stop)]
+        assert ends == sorted(set(ends)) and ends[-1] <= len(texts[r.a])
+
+
 def test_repeated_rows_and_empty_tables(documents):
     docs = documents(["b" + "".join(map(str, range(200))), "plain"])
     assert [r.n_removed for r in rp.remove_repeats(docs).orderBy("doc_id").collect()] == [0, 0]
