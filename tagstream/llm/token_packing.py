@@ -8,7 +8,7 @@ leaves the least room, and when too many are open the fullest closes first.
 
 Pieces arrive in waves of random pieces, each wave from long to short, so that short
 ones fill what long ones leave. The order follows from a hash: a task that runs again packs
-alike. Null texts are packed as empty ones: one end token.
+alike. Each piece carries its ids to its place, so the pieces of a sequence, joined by offset, are its tokens. Null texts are packed as empty ones: one end token.
 Repeated rows are packed as often as they occur.
 """
 
@@ -57,17 +57,22 @@ def piece_starts(length: int, capacity: int) -> range | list[int]:
 
 
 def encode_pieces(text: Column, ranks_path: str, capacity: int, end_id: int) -> Column:
-    """Struct column: number of ids of each text, and the CRC-32 of the ids of each piece."""
+    """Struct column: number of ids of each text, and the ids of each piece with the CRC-32 of their 32-bit form.
+
+    Ids take two bytes each if all of the vocabulary fit, else four.
+    """
     def encode(texts: pd.Series) -> pd.DataFrame:
-        lengths, sums = [], []
+        lengths, parts = [], []
+        width = "<u2" if max(encoder(ranks_path).max_token_value, end_id) < 1 << 16 else "<u4"
         for text in texts:
             ids = token_ids(text, ranks_path, end_id)
             starts = piece_starts(len(ids), capacity)
             lengths.append(len(ids))
-            sums.append([zlib.crc32(ids[a:b].tobytes()) for a, b in zip(starts, [*starts[1:], len(ids)])])
-        return pd.DataFrame({"n_ids": lengths, "sums": sums})
+            parts.append([{"ids": ids[a:b].astype(width).tobytes(), "ids_crc32": zlib.crc32(ids[a:b].tobytes())}
+                          for a, b in zip(starts, [*starts[1:], len(ids)])])
+        return pd.DataFrame({"n_ids": lengths, "parts": parts})
 
-    return F.pandas_udf(encode, "n_ids long, sums array<long>")(text)
+    return F.pandas_udf(encode, "n_ids long, parts array<struct<ids: binary, ids_crc32: long>>")(text)
 
 
 class OpenSequences:
@@ -125,18 +130,20 @@ def pack_pieces(pieces: DataFrame, order_by: list[Column], capacity: int, open_s
 
 def pack_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", tokenizer_dir: str | None = None,
                    capacity: int = 1024, end_id: int = 2, open_sequences: int = 16_384, pieces_per_task: int = 131_072) -> DataFrame:
-    """One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
+    """One row per piece: doc_id, piece, start, length, ids, ids_crc32, sequence_id, offset.
 
+    ``ids`` holds the piece's tokens as little-endian unsigned integers: of 16 bits if the whole vocabulary
+    fits, else of 32. ``ids_crc32`` is the checksum of their 32-bit form.
     ``tokenizer_dir`` holds the vocabulary file, at the same path on every machine;
     it defaults to the environment variable TOKENIZER_DIR.
     """
     ranks_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS)
     encoded = docs.select(F.col(doc_id).alias("doc_id"), encode_pieces(F.col(text), ranks_path, capacity, end_id).alias("e"))
     first = (F.col("n") - 1) % capacity + 1
-    pieces = (encoded.select("doc_id", F.col("e.n_ids").alias("n"), F.posexplode("e.sums").alias("piece", "ids_crc32"))
+    pieces = (encoded.select("doc_id", F.col("e.n_ids").alias("n"), F.posexplode("e.parts").alias("piece", "part"))
               .select("doc_id", "piece",
                       F.when(F.col("piece") == 0, 0).otherwise(first + (F.col("piece") - 1) * capacity).cast("long").alias("start"),
-                      F.when(F.col("piece") == 0, first).otherwise(capacity).cast("long").alias("length"), "ids_crc32"))
+                      F.when(F.col("piece") == 0, first).otherwise(capacity).cast("long").alias("length"), "part.*"))
     # Written once: encoding is the expensive part, and packing first counts the pieces.
     pieces = materialize(pieces, "token_pieces")
     return pack_pieces(pieces, [F.col("doc_id"), F.col("piece")], capacity, open_sequences, pieces_per_task)

@@ -82,6 +82,17 @@ def test_packing_is_gapless_and_tight(documents):
     assert len(places) <= sum(r.length for r in rows) / 1024 * 1.05 + 1
 
 
+def test_sequences_hold_the_tokens_of_their_documents(documents):
+    from tokenizers import Tokenizer
+    texts = [" ".join(words(i, n)) for i, n in enumerate([3, 900, 2500, 10])] + [None]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    got = defaultdict(list)
+    for r in pack_documents(documents(texts)).orderBy("doc_id", "piece").collect():
+        assert len(r.ids) == 2 * r.length
+        got[r.doc_id] += np.frombuffer(r.ids, "<u2").tolist()
+    assert got == {i: tokenizer.encode(text or "", add_special_tokens=False).ids + [2] for i, text in enumerate(texts)}
+
+
 def test_fullest_sequence_closes_first():
     bins = OpenSequences(10, 2)
     assert [bins.place(n) for n in (6, 5, 9)] == [(0, 0), (1, 0), (2, 0)]  # a third open one closes the fullest, 2
