@@ -2,8 +2,10 @@
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tagstream.operators import phrases as ph
 from tagstream.operators import spread_of_posts as sp
 from tagstream.operators.phrases import phrase_mentions
 from tagstream.operators.topic_words import suggest_topics
@@ -32,6 +34,24 @@ def test_many_phrases_equal_brute_force(spark):
     assert 3002 in want and 3004 in want and 3003 not in want
 
 
+def test_posts_in_several_blocks_leave_only_counts(monkeypatch):
+    monkeypatch.setattr(ph, "BLOCK", 100)
+    monkeypatch.setattr(ph, "SLICE", 7)
+    rng = random.Random(9)
+    held = [sorted({f"w{rng.randrange(12)}" for _ in range(rng.randint(1, 8))}) for _ in range(730)]
+    times = rng.sample(range(10_000), 730)
+    posts = pa.table({"held": held, "time": times}).to_batches(max_chunksize=64)
+    wanted = [sorted(rng.sample([f"w{i}" for i in range(14)], rng.randint(1, 4))) for _ in range(200)]
+    blocks = [row for batch in ph.index_posts(posts) for row in batch.to_pylist()]
+    assert [len(b["times"]) // 8 for b in blocks] == [100] * 7 + [30]
+    pairs = pa.RecordBatch.from_pylist([{**b, "group": 5, "phrases": wanted} for b in blocks])
+    rows = [r for batch in ph.count_mentions([pairs]) for r in batch.to_pylist()]
+    assert len(rows) <= len(blocks) * len(wanted) and {r["group"] for r in rows} == {5}
+    for i, terms in enumerate(wanted):
+        found, hits = [r for r in rows if r["at"] == i], [t for h, t in zip(held, times) if set(terms) <= set(h)]
+        assert (sum(r["posts"] for r in found), min((r["first"] for r in found), default=None)) == (len(hits), min(hits, default=None))
+
+
 def test_threads_of_reposts(spark):
     # (delivery, post, author, repost of): a chain through an undelivered post, a redelivery, a self-link, a lone post.
     rows = [(1, 10, 1, None), (2, 11, 2, 10), (3, 12, 2, 11), (9, 11, 2, 10), (4, 20, None, 5), (5, 21, 3, 5), (6, 30, 4, 30), (7, 40, 4, None), (8, None, 4, 10)]
