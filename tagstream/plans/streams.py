@@ -21,7 +21,7 @@ from tagstream.plans import inputs
 from tagstream.plans.feed import feed_ingest
 from tagstream.session import new_work_dir, spread
 from tagstream.sources.config import normalise_watchlist
-from tagstream.sources.feed import frame_lines, language_filter, parse_posts, rejected_posts, track_filter
+from tagstream.sources.feed import check_payloads, frame_lines, language_filter, parse_posts, rejected_posts, track_filter
 from tagstream.sources.tables import stream_table, table_path
 from tagstream.streaming import sinks
 from tagstream.streaming.runner import DEFAULT_EVERY, drain, run_stream, with_heartbeat
@@ -287,11 +287,12 @@ def start_feed(feed: DataFrame, watch: DataFrame, taxonomy: DataFrame, topics: S
     timeline gets a line for every 2-second tick. Word lists are joined, so they may have any size. Starting again with the
     same ``work`` folder continues the totals.
     """
-    quarantine = sinks.batch_tables_sink(f"{work}/quarantine", lambda payloads: {"rejects": rejected_posts(payloads)})
+    quarantine = sinks.batch_tables_sink(f"{work}/quarantine", lambda checked: {
+        "rejects": checked.where("reason is not null").select("delivery_id", "received_at", "raw", "reason")})
 
-    def sums(payloads: DataFrame) -> DataFrame:
-        posts = track_filter(language_filter(parse_posts(payloads), ["en"]), track)
-        return board_sums(spread(frame_lines(posts, keep=())), watch, taxonomy, lexicon)
+    def sums(lines: DataFrame) -> DataFrame:
+        # An idle tick has no time to read the word lists.
+        return lines.sparkSession.createDataFrame([], BOARDS) if lines.isEmpty() else board_sums(lines, watch, taxonomy, lexicon)
 
     payload = sinks.PublishedTable(f"{work}/payload", PAYLOAD)
     snapshot = sinks.snapshot_sink(sinks.PublishedTable(f"{work}/hashtags", COUNTS), publish=publish, payload_table=payload)
@@ -299,8 +300,14 @@ def start_feed(feed: DataFrame, watch: DataFrame, taxonomy: DataFrame, topics: S
     timeline = sinks.gapless_timeline_sink(f"{work}/timeline", topics, f"{clock():%Y%m%dT%H%M%S}", clock)
     totals = sinks.totals_sink(sinks.PublishedTable(f"{work}/totals", BOARDS), sums, ("board", "name"), then=(
         lambda df, batch_id: hashtags(hashtag_board(df), batch_id), lambda df, batch_id: timeline(topic_board(df), batch_id)))
-    both = sinks.together(quarantine, totals)
-    return run_stream(with_heartbeat(feed), lambda df, batch_id: both(df.where("not is_beat").drop("is_beat"), batch_id),
+    boards = sinks.together(totals)  # keeps the lines, which both boards read
+
+    def count(checked: DataFrame, batch_id: int) -> None:
+        posts = track_filter(language_filter(checked.where("reason is null"), ["en"]), track)
+        boards(frame_lines(posts, keep=()), batch_id)
+
+    both = sinks.together(quarantine, count)
+    return run_stream(with_heartbeat(feed), lambda df, batch_id: both(check_payloads(spread(df.where("not is_beat").drop("is_beat"))), batch_id),
                       f"{work}/checkpoint", output_mode="append")
 
 

@@ -50,6 +50,14 @@ def rejected_posts(feed: DataFrame, raw: str = "raw") -> DataFrame:
                         {"reason": rejection_reason(F.col("_doc"))}, lambda r: r["reason"].isNotNull())
 
 
+def check_payloads(feed: DataFrame, raw: str = "raw") -> DataFrame:
+    """Every delivery with ``reason`` as in rejected_posts, null if it is valid, and ``lang`` and ``text`` as in parse_posts."""
+    doc = F.col("_doc")
+    return select_where(_checked(feed, raw), ["delivery_id", "received_at", raw],
+                        {"reason": rejection_reason(doc), "lang": typed_member(doc, "lang", "string"), "text": F.variant_get(doc, "$.text", "string")},
+                        lambda r: F.lit(True))
+
+
 def rejection_summary(rejected: DataFrame) -> DataFrame:
     return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("deliveries"))
 

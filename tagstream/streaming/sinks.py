@@ -252,14 +252,18 @@ def batch_tables_sink(out: str, build: Callable[[DataFrame], dict], on_error: st
     exactly-once even when a batch is retried or the stream restarts.
     """
     def write(df: DataFrame, batch_id: int) -> None:
-        batch = spread(df).persist()
+        batch = spread(df)
+        cached = batch.is_cached  # then the caller still needs it afterwards
+        if not cached:
+            batch.persist()
         try:
             for name, table in build(batch).items():
                 (table.withColumn("batch_id", F.lit(batch_id).cast("long"))
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("batch_id").parquet(f"{out}/{name}"))
         finally:
-            batch.unpersist()
+            if not cached:
+                batch.unpersist()
     return _guard(write, on_error)
 
 

@@ -81,6 +81,14 @@ def test_hashtag_job_prints_every_snapshot(spark, capsys):
     assert "Time: 2026-03-02 23:59:55" in shown and "|#ai    |2            |" in shown and "|#iot   |1            |" in shown
 
 
+def test_a_kept_batch_stays_kept_after_its_tables_are_written(spark):
+    batch = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism).persist()
+    kept = []
+    write = sinks.batch_tables_sink(fresh(spark, "tables"), lambda df: {"rows": df})
+    sinks.together(write, lambda df, batch_id: kept.append(df.storageLevel.useMemory))(batch, 0)
+    assert kept == [True]
+
+
 def test_totals_of_repeated_batches(spark):
     table = sinks.PublishedTable(fresh(spark, "totals"), "k string, n long")
     sink = sinks.totals_sink(table, lambda df: df, ["k"])
