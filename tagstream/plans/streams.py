stream_rejected_posts, stream_feed_ingest: parse each payload once per batch

Symptom: The ingest stream spent nearly all its time on JSON, and writing posts, rejects and lines took about equally long.
Evidence: Three stages of a batch each parsed all 470,000 payloads, with 16, 11 and 15 s of JVM CPU; only the raw rows were kept between them.
Fix: A batch is parsed once by check_payloads and kept; parse_posts and rejected_posts accept its result. Valid payloads are kept as their fields, without the raw text.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 791 -> 470 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 1.80 GB, longest task 32 -> 37 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3204 -> 1523 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 22.50 -> 10.78 GB, longest task 40 -> 38 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 614 -> 426 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 1.80 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -167,7 +167,8 @@ def _ingest_tables(batch: DataFrame) -> dict:
 
 
 def _run_ingest(spark: SparkSession, data_dir: str, work: str) -> None:
-    _run(feed_stream(spark, data_dir), sinks.batch_tables_sink(work, _ingest_tables), work, mode="append")
+    tables = sinks.together(sinks.batch_tables_sink(work, _ingest_tables))  # keeps the parsed payloads, which all tables read
+    _run(feed_stream(spark, data_dir), lambda df, batch_id: tables(check_payloads(spread(df)), batch_id), work, mode="append")
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:

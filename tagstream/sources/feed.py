@@ -26,6 +26,11 @@ def _checked(feed: DataFrame, raw: str = "raw") -> DataFrame:
     return feed.withColumn("_doc", payload_document(F.col(raw)))
 
 
+def _is_checked(feed: DataFrame) -> bool:
+    """Whether ``feed`` comes from check_payloads."""
+    return {"reason", "post_id", "lang", "text"} <= set(feed.columns)
+
+
 def parse_posts(feed: DataFrame, raw: str = "raw", also: Sequence[str] = ()) -> DataFrame:
     """Valid deliveries: ``raw`` is one JSON object whose ``text`` is a JSON string.
 
@@ -33,6 +38,8 @@ def parse_posts(feed: DataFrame, raw: str = "raw", also: Sequence[str] = ()) ->
     Columns: delivery_id, received_at, author_id, post_id, lang, text.
     ``post_id`` is member ``id`` only when it is a 64-bit integer; ``lang`` only when a string.
     """
+    if _is_checked(feed):
+        return feed.where("reason is null").select("delivery_id", "received_at", "author_id", "post_id", "lang", "text", *also)
     doc = F.col("_doc")
     fields = {"_reason": rejection_reason(doc),
               "post_id": typed_member(doc, "id", "bigint"),
@@ -46,16 +53,25 @@ def parse_posts(feed: DataFrame, raw: str = "raw", also: Sequence[str] = ()) ->
 
 def rejected_posts(feed: DataFrame, raw: str = "raw") -> DataFrame:
     """Every delivery that parse_posts rejects, with ``raw`` unchanged and the reason."""
+    if _is_checked(feed):
+        return feed.where("reason is not null").select("delivery_id", "received_at", raw, "reason")
     return select_where(_checked(feed, raw), ["delivery_id", "received_at", raw],
                         {"reason": rejection_reason(F.col("_doc"))}, lambda r: r["reason"].isNotNull())
 
 
 def check_payloads(feed: DataFrame, raw: str = "raw") -> DataFrame:
-    """Every delivery with ``reason`` as in rejected_posts, null if it is valid, and ``lang`` and ``text`` as in parse_posts."""
+    """Every delivery with its payload parsed; parse_posts and rejected_posts take the result in place of the feed.
+
+    When several tables come from one batch, keeping this result spares them parsing it again. Columns: those of
+    parse_posts, ``reason`` as in rejected_posts, null if the payload is valid, and ``raw``, null if it is valid.
+    """
     doc = F.col("_doc")
-    return select_where(_checked(feed, raw), ["delivery_id", "received_at", raw],
-                        {"reason": rejection_reason(doc), "lang": typed_member(doc, "lang", "string"), "text": F.variant_get(doc, "$.text", "string")},
-                        lambda r: F.lit(True))
+    fields = {"reason": rejection_reason(doc),
+              "post_id": typed_member(doc, "id", "bigint"),
+              "lang": typed_member(doc, "lang", "string"),
+              "text": F.variant_get(doc, "$.text", "string")}
+    checked = select_where(_checked(feed, raw), ["delivery_id", "received_at", "author_id", raw], fields, lambda r: F.lit(True))
+    return checked.withColumn(raw, F.when(F.col("reason").isNotNull(), F.col(raw)))
 
 
 def rejection_summary(rejected: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Payload validation, quarantine reasons, line framing and feed filters on hand-written payloads."""
 
+from tagstream.plans import streams
+from tagstream.plans.feed import feed_ingest
 from tagstream.sources import feed as fd
 
 # Made up for the test: payloads shaped like feed deliveries, some deliberately broken.
@@ -75,3 +77,21 @@ def test_repeated_member_names_are_valid_and_the_last_counts(spark):
     df = spark.createDataFrame([(1, None, None, raw)], "delivery_id BIGINT, received_at TIMESTAMP, author_id BIGINT, raw STRING")
     assert [r.text for r in fd.parse_posts(df).collect()] == ["second"]
     assert fd.rejected_posts(df).count() == 0
+
+
+def test_checked_payloads_give_the_same_tables_without_their_text(spark):
+    feed = feed_df(spark)
+    checked = fd.check_payloads(feed)
+    kept = spark.createDataFrame(checked.collect(), checked.schema)
+    assert {r.delivery_id for r in kept.where("raw is not null").collect()} == {i for i, raw, why in PAYLOADS if why != "ok" and raw is not None}
+    for before, now in zip(feed_ingest(feed), feed_ingest(kept), strict=True):
+        assert now.columns == before.columns and sorted(now.collect(), key=str) == sorted(before.collect(), key=str)
+
+
+def test_stream_ingest_parses_each_payload_once(spark, tmp_path, monkeypatch):
+    feed_df(spark).write.parquet(f"{tmp_path}/post_feed.parquet")
+    batches = []
+    monkeypatch.setattr(streams, "feed_ingest", lambda batch: batches.append((batch.is_cached, "text" in batch.columns)) or feed_ingest(batch))
+    rejects = streams.stream_rejected_posts(spark, str(tmp_path))
+    assert {r.delivery_id: (r.raw, r.reason) for r in rejects.collect()} == {i: (raw, why) for i, raw, why in PAYLOADS if why != "ok"}
+    assert set(batches) == {(True, True)}
