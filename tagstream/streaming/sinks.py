feed_live_job: read the new totals once per batch for all sinks

Symptom: An idle tick of the live feed ran 27 Spark jobs and took longer than its 2 seconds.
Evidence: After each write the totals were opened and searched for the latest version once for the hashtag sinks and again for the timeline.
Fix: The latest totals are read once after the write and kept while the sinks use them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 856 -> 882 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.17 GB, longest task 21 -> 33 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 2104 -> 2304 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 21.39 -> 12.94 GB, longest task 40 -> 40 s, peak JVM execution memory of a task 419 -> 419 MB; with hot keys, at 1 GB of input CPU 916 -> 945 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.17 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -217,8 +217,8 @@ def totals_sink(table: PublishedTable, added: Callable[[DataFrame], DataFrame],
             sums = sums.unionByName(table.read(spark, before=batch_id))
         total = [F.sum(c).cast("long").alias(c) for c in sums.columns if c not in keys]
         table.write(sums.groupBy(*keys).agg(*total), batch_id)
-        for sink in then:
-            sink(table.read(spark), batch_id)
+        if then:
+            together(*then)(table.read(spark), batch_id)
     return _guard(add, on_error)
 
 

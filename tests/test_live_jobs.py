@@ -97,3 +97,14 @@ def test_totals_of_repeated_batches(spark):
     sink(batch(("a", 2)), 1)
     sink(batch(("a", 2)), 1)
     assert sorted(table.read(spark).collect()) == [("a", 3), ("b", None)]
+
+
+def test_sinks_of_the_totals_share_one_kept_read(spark):
+    table = sinks.PublishedTable(fresh(spark, "totals"), "k string, n long")
+    seen = []
+    look = lambda df, batch_id: seen.append((batch_id, df.is_cached, sorted(tuple(r) for r in df.collect())))
+    sink = sinks.totals_sink(table, lambda df: df, ["k"], then=(look, look))
+    batch = lambda *rows: spark.createDataFrame(list(rows), "k string, n long")
+    for batch_id, rows in enumerate(([("a", 1)], [], [("a", 2), ("b", None)])):
+        sink(batch(*rows), batch_id)
+    assert seen[::2] == seen[1::2] == [(0, True, [("a", 1)]), (1, True, [("a", 1)]), (2, True, [("a", 3), ("b", None)])]
